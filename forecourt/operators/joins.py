@@ -1,0 +1,20 @@
+"""Join helpers that decide broadcasting from a measured size, never a guess."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest number of rows a dimension may have to be broadcast explicitly.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count is one cheap job on the (small, usually aggregated) side. Above the
+    bound the join stays a shuffle join, where adaptive execution can still switch
+    to a broadcast from measured shuffle sizes and split skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
