@@ -90,7 +90,7 @@ def coerce_and_check(
     for c in numbers:
         parts_cols += [p.alias(f"_{n}_{c.name}") for n, p in number_parts(F.col(f"_trim_{c.name}"), c.precision)]
     parted = trimmed.select("*", *parts_cols)
-    stage1 = []
+    stage1 = [F.col(c.name).isNull().alias(f"_null_{c.name}") for c in spec.columns if not c.nullable]
     for c in spec.columns:
         if c.is_number:
             names = ("decimal", "negative", "digits", "fraction", "has_point")
@@ -115,7 +115,7 @@ def coerce_and_check(
             x = F.col(c.name)
             cond = None
             if check == "not_null" and not c.nullable:
-                cond = x.isNull()
+                cond = F.col(f"_null_{c.name}")
             elif check == "type" and c.is_number:
                 cond = F.col(f"_type_{c.name}")
             elif check == "width" and not c.is_number and c.width is not None:

@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import has_plate_form
 from forecourt.operators.joins import broadcast_if_small
 from forecourt.operators.loads import validate_lines
-from forecourt.plans.catalogue import catalogue_rows, checked_catalogue, current_catalogue, raw_catalogue, typed_catalogue
-from forecourt.plans.clients import checked_clients, client_store, typed_clients
-from forecourt.plans.marketing import prospect_data_lines
-from forecourt.plans.registrations import checked_registrations, raw_registrations, registration_lines, typed_registrations
+from forecourt.plans.catalogue import (
+    TYPED_CATALOGUE_CTE,
+    catalogue_rows,
+    checked_catalogue,
+    current_catalogue,
+    raw_catalogue,
+    typed_catalogue,
+)
+from forecourt.plans.clients import TYPED_CLIENTS_CTE, checked_clients, client_store, typed_clients
+from forecourt.plans.marketing import CHECKED_PROSPECTS_CTE, prospect_data_lines
+from forecourt.plans.registrations import (
+    TYPED_REGISTRATIONS_CTE,
+    checked_registrations,
+    raw_registrations,
+    registration_lines,
+    typed_registrations,
+)
 from forecourt.plans.schemas import MARKETING, VEHICLE_MATCH
 from forecourt.session import job
 
@@ -154,3 +167,67 @@ def reconcile_all_feeds(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB queries over the same tables, used by the tests as an independent check.
+
+#: Typed registrations (``reg_typed``), typed catalogue (``cat_typed``, ``cat_current``)
+#: and typed clients (``cli_typed``) in one WITH clause.
+LINKED_CTE = (
+    TYPED_REGISTRATIONS_CTE
+    + ",\n"
+    + TYPED_CATALOGUE_CTE[len("WITH ") :]
+    + ",\n"
+    + TYPED_CLIENTS_CTE[len("WITH ") :]
+    + """,
+pairs AS (
+  SELECT c.client_id, r.feed_file, r.line_no, r.immatriculation, r.marque, r.nom, r.longueur,
+         c.age, c.situation_familiale
+  FROM cli_typed c JOIN reg_typed r ON c.immatriculation = r.immatriculation
+)"""
+)
+
+_MATCH = " AND ".join(f"r.{c} = k.{c}" for c in VEHICLE_MATCH)
+
+REGISTRATIONS_WITH_CATALOGUE_SQL = f"""{LINKED_CTE}
+SELECT r.feed_file, r.line_no, CAST(min(CAST(k.catalogue_id AS BIGINT)) AS VARCHAR) AS catalogue_id
+FROM reg_typed r LEFT JOIN (SELECT * FROM cat_typed WHERE catalogue_id IS NOT NULL) k ON {_MATCH}
+GROUP BY r.feed_file, r.line_no"""
+UNMATCHED_REGISTRATIONS_SQL = f"""{LINKED_CTE}
+SELECT marque, nom, count(*) AS n FROM reg_typed r
+WHERE NOT EXISTS (SELECT 1 FROM cat_typed k WHERE k.catalogue_id IS NOT NULL AND {_MATCH})
+GROUP BY marque, nom"""
+UNSOLD_CATALOGUE_ENTRIES_SQL = f"""{LINKED_CTE}
+SELECT catalogue_id, marque, nom, couleur, occasion FROM cat_current k
+WHERE NOT EXISTS (SELECT 1 FROM reg_typed r WHERE {_MATCH})"""
+CLIENTS_WITH_VEHICLES_SQL = f"{LINKED_CTE} SELECT client_id, feed_file, line_no, immatriculation, marque, nom FROM pairs"
+CLIENTS_WITHOUT_REGISTRATION_SQL = f"""{LINKED_CTE}
+SELECT client_id, immatriculation FROM cli_typed c
+WHERE NOT EXISTS (SELECT 1 FROM reg_typed r WHERE r.immatriculation = c.immatriculation)"""
+AVERAGE_CLIENT_AGE_BY_MODEL_SQL = f"""{LINKED_CTE}
+SELECT marque, nom, count(*) AS n_clients, avg(age) AS avg_age
+FROM (SELECT DISTINCT marque, nom, client_id, age FROM pairs) GROUP BY marque, nom"""
+VEHICLE_MIX_BY_FAMILY_STATUS_SQL = f"""{LINKED_CTE}
+SELECT situation_familiale, longueur, count(DISTINCT client_id) AS n_clients, count(*) AS n_pairs
+FROM pairs GROUP BY situation_familiale, longueur"""
+MALFORMED_PLATES_SQL = f"""{LINKED_CTE}
+SELECT source, immatriculation, count(*) AS n FROM (
+  SELECT 'registrations' AS source, immatriculation FROM reg_typed
+  UNION ALL SELECT 'clients', immatriculation FROM cli_typed)
+WHERE immatriculation IS NOT NULL AND NOT regexp_full_match(immatriculation, '[0-9]{{3,4}} [A-Z]{{2}} [0-9]{{2}}')
+GROUP BY source, immatriculation"""
+RECONCILE_ALL_FEEDS_SQL = (
+    CHECKED_PROSPECTS_CTE
+    + ",\n"
+    + LINKED_CTE[len("WITH ") :]
+    + """
+SELECT 'prospects' AS dataset, count(*) AS source_rows, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM mkt_checked
+UNION ALL SELECT 'clients', count(*), count(*) FILTER (WHERE reason IS NULL), count(*) FILTER (WHERE reason IS NOT NULL)
+FROM cli_checked
+UNION ALL SELECT 'catalogue', count(*), count(*) FILTER (WHERE reason IS NULL), count(*) FILTER (WHERE reason IS NOT NULL)
+FROM cat_checked
+UNION ALL SELECT 'registrations', count(*), count(*) FILTER (WHERE reason IS NULL), count(*) FILTER (WHERE reason IS NOT NULL)
+FROM reg_checked"""
+)

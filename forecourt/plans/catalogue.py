@@ -17,6 +17,7 @@ from forecourt.operators.summaries import count_rows, reconcile_counts
 from forecourt.operators.tables import create_table, drop_table, replace_table_rows
 from forecourt.operators.validate import VIEW_CHECKS, coerce_and_check
 from forecourt.plans.schemas import CATALOGUE_FIELDS, CATALOGUE_VIEW, table_path
+from forecourt.plans.sqltext import checked_cte
 from forecourt.session import job, unique_name, work_dir
 from forecourt.sources.delimited import scan_delimited
 from forecourt.sources.feeds import skip_header
@@ -159,3 +160,50 @@ def drop_catalogue_table(spark: SparkSession, base: str) -> DataFrame:
     exists = spark.catalog.tableExists(name)
     again = scan_delimited(spark, folder, RAW_FILE_SCHEMA, header=True)
     return count_rows(again).select(F.lit(exists).alias("table_exists"), F.col("n").alias("rows_in_files"))
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB queries over the same tables, used by the tests as an independent check.
+
+_CAT_CHECKED = checked_cte(
+    "(SELECT src_file, line_no, CAST(catalogue_id AS VARCHAR) AS catalogue_id, "
+    + ", ".join(CATALOGUE_FIELDS)
+    + " FROM catalogue_raw WHERE line_no <> 1)",
+    "cat_checked",
+    CATALOGUE_VIEW,
+    ["src_file", "line_no"],
+    ["type", "width"],
+)
+
+#: CTEs ``cat_checked``, ``cat_typed`` and ``cat_current`` (one entry per id).
+TYPED_CATALOGUE_CTE = f"""WITH {_CAT_CHECKED},
+cat_typed AS (SELECT * FROM cat_checked WHERE reason IS NULL),
+cat_current AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY catalogue_id ORDER BY src_file DESC, line_no DESC) AS _r
+    FROM cat_typed WHERE catalogue_id IS NOT NULL) WHERE _r = 1
+)"""
+
+_RAW = ", ".join(RAW_COLUMNS)
+_TYPED = ", ".join(TYPED_COLUMNS)
+
+CATALOGUE_RAW_TABLE_SQL = f"SELECT {_RAW} FROM catalogue_raw WHERE line_no <> 1"
+CATALOGUE_TYPED_VIEW_SQL = f"{TYPED_CATALOGUE_CTE} SELECT {_TYPED}, src_file, line_no FROM cat_typed"
+CATALOGUE_VIEW_REJECTS_SQL = (
+    f'{TYPED_CATALOGUE_CTE} SELECT src_file, line_no, reason, "column" FROM cat_checked WHERE reason IS NOT NULL'
+)
+COUNT_CATALOGUE_SQL = "SELECT count(*) AS n FROM catalogue_raw WHERE line_no <> 1"
+CATALOGUE_LAYER_COUNTS_SQL = f"""{TYPED_CATALOGUE_CTE}
+SELECT layer, n, n - (SELECT count(*) FROM catalogue_raw WHERE line_no <> 1) AS delta FROM (
+  SELECT 'file_rows' AS layer, count(*) AS n FROM catalogue_raw
+  UNION ALL SELECT 'raw_table', count(*) FROM catalogue_raw WHERE line_no <> 1
+  UNION ALL SELECT 'typed', count(*) FROM cat_typed)"""
+MERGE_CATALOGUE_UPDATES_SQL = f"{TYPED_CATALOGUE_CTE} SELECT {_TYPED}, src_file FROM cat_current"
+CATALOGUE_CONFLICTS_SQL = f"""SELECT catalogue_id, count(*) AS n_rows,
+  count(DISTINCT ({', '.join(CATALOGUE_FIELDS)})) AS n_versions
+FROM catalogue_raw WHERE line_no <> 1 AND catalogue_id IS NOT NULL
+GROUP BY catalogue_id HAVING count(DISTINCT ({', '.join(CATALOGUE_FIELDS)})) >= 2"""
+CATALOGUE_PRICE_STATS_SQL = f"""{TYPED_CATALOGUE_CTE}
+SELECT marque, occasion, count(*) AS n, min(prix) AS min_prix, max(prix) AS max_prix, avg(prix) AS avg_prix
+FROM cat_current GROUP BY marque, occasion"""
+DROP_CATALOGUE_TABLE_SQL = "SELECT false AS table_exists, count(*) AS rows_in_files FROM catalogue_raw WHERE line_no <> 1"

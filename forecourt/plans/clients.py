@@ -18,6 +18,7 @@ from forecourt.operators.summaries import count_rows, format_rows, lookup_by_key
 from forecourt.operators.tables import declare_external, replace_table_rows
 from forecourt.operators.validate import VIEW_CHECKS, coerce_and_check
 from forecourt.plans.schemas import CLIENT_FIELDS, CLIENT_VIEW, table_path
+from forecourt.plans.sqltext import checked_cte, data_lines_cte
 from forecourt.session import job, unique_name, work_dir
 from forecourt.sources.feeds import data_lines, first_landings, read_line_table
 
@@ -272,3 +273,103 @@ def client_change_summary(spark: SparkSession, base: str) -> DataFrame:
         "last_changed_at",
         F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
     )
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB queries over the same tables, used by the tests as an independent check.
+
+_F = ", ".join(CLIENT_FIELDS)
+_CLI_CHECKED = checked_cte("client_store", "cli_checked", CLIENT_VIEW, [KEY], ["type", "width"])
+
+#: CTEs ``cli_checked`` and ``cli_typed`` over the stored clients.
+TYPED_CLIENTS_CTE = f"""WITH {_CLI_CHECKED},
+cli_typed AS (SELECT * FROM cli_checked WHERE reason IS NULL)"""
+
+CLIENTS_TYPED_VIEW_SQL = f"{TYPED_CLIENTS_CTE} SELECT {KEY}, {_F} FROM cli_typed"
+CLIENT_VIEW_REJECTS_SQL = f'{TYPED_CLIENTS_CTE} SELECT {KEY}, reason, "column" FROM cli_checked WHERE reason IS NOT NULL'
+COUNT_CLIENTS_SQL = "SELECT count(*) AS n FROM client_store"
+PREVIEW_CLIENTS_SQL = f"SELECT {KEY}, {_F} FROM client_store ORDER BY {KEY} LIMIT 9"
+LOOKUP_CLIENT_BY_ID_SQL = f"SELECT {KEY}, {_F} FROM client_store WHERE {KEY} = 7"
+DISPLAY_CLIENT_ROWS_SQL = (
+    f"SELECT {KEY}, 'Client row : { '{' } ' || "
+    + " || ' - ' || ".join(f"'{label}: ' || coalesce(CAST({col} AS VARCHAR), 'null')" for label, col in DISPLAY_NAMES)
+    + " || '}' AS line FROM client_store"
+)
+SECOND_CAR_RATE_BY_STATUS_SQL = f"""{TYPED_CLIENTS_CTE}
+SELECT situation_familiale, count(*) AS n_clients, count(*) FILTER (WHERE deuxieme_voiture = 'TRUE') AS n_second_car,
+       (count(*) FILTER (WHERE deuxieme_voiture = 'TRUE'))::DOUBLE / count(*) AS share
+FROM cli_typed GROUP BY situation_familiale"""
+SHARED_CLIENT_PLATES_SQL = f"""{TYPED_CLIENTS_CTE}
+SELECT immatriculation, count(*) AS n_clients, min({KEY}) AS min_client_id
+FROM cli_typed WHERE immatriculation IS NOT NULL GROUP BY immatriculation HAVING count(*) >= 2"""
+
+_CLI_LINES = data_lines_cte("client_lines", "cli_lines")
+
+#: CTE ``cli_keyed``: the keyed ingestion of the client feed (ids 1, 2, 3 ...).
+KEYED_CLIENTS_CTE = f"""WITH {_CLI_LINES},
+cli_split AS (SELECT *, string_split(line, ',') AS _f FROM cli_lines),
+cli_keyed AS (
+  SELECT row_number() OVER (ORDER BY first_landed_at, feed_file, line_no) AS {KEY},
+         {', '.join(f'_f[{i + 1}] AS {c}' for i, c in enumerate(CLIENT_FIELDS))}
+  FROM cli_split WHERE len(_f) >= {len(CLIENT_FIELDS)}
+)"""
+
+INGEST_CLIENTS_KEYED_SQL = f"{KEYED_CLIENTS_CTE} SELECT {KEY}, {_F} FROM cli_keyed"
+REINGEST_CLIENTS_OVER_STORE_SQL = f"""{KEYED_CLIENTS_CTE}
+SELECT {KEY}, {_F} FROM cli_keyed
+UNION ALL
+SELECT {KEY}, {_F} FROM client_store WHERE {KEY} NOT IN (SELECT {KEY} FROM cli_keyed)"""
+CLIENTS_END_TO_END_SQL = f"""{KEYED_CLIENTS_CTE},
+{checked_cte("cli_keyed", "e2e_checked", CLIENT_VIEW, [KEY], ["type", "width"])}
+SELECT {KEY}, {_F} FROM e2e_checked WHERE reason IS NULL"""
+CLIENT_INGEST_COUNTS_SQL = f"""WITH f AS (SELECT feed_file, min(landed_at) AS first_landed_at FROM client_lines GROUP BY feed_file),
+o AS (
+  SELECT CASE WHEN l.landed_at <> f.first_landed_at THEN 'redelivered'
+              WHEN l.line_no = 1 THEN 'header'
+              WHEN len(string_split(CASE WHEN suffix(l.line, chr(13)) THEN left(l.line, length(l.line) - 1) ELSE l.line END, ',')) < 7 THEN 'short'
+              ELSE 'stored' END AS outcome
+  FROM client_lines l JOIN f USING (feed_file))
+SELECT k.outcome, coalesce(c.n, 0) AS n
+FROM (VALUES ('header'), ('redelivered'), ('short'), ('stored')) k(outcome)
+LEFT JOIN (SELECT outcome, count(*) AS n FROM o GROUP BY outcome) c USING (outcome)"""
+SPLIT_CLIENT_FIELDS_TOKENIZED_SQL = f"""WITH {_CLI_LINES}
+SELECT feed_file, line_no, len(string_split(line, ',')) AS n_fields,
+       len(list_filter(string_split(line, ','), lambda x: x <> '')) AS n_tokens,
+       list_filter(string_split(line, ','), lambda x: x <> '')[7] AS seventh_token
+FROM cli_lines"""
+
+
+def _upsert_sql(order: str) -> str:
+    return f"""WITH w AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {order},
+      {', '.join(f'{c} DESC NULLS LAST' for c in CLIENT_FIELDS)}) AS _r
+    FROM client_updates) WHERE _r = 1)
+SELECT {KEY}, {_F}, changed_at FROM w
+UNION ALL
+SELECT {KEY}, {_F}, NULL::TIMESTAMP AS changed_at FROM client_store WHERE {KEY} NOT IN (SELECT {KEY} FROM w)"""
+
+
+UPSERT_CLIENTS_SQL = _upsert_sql("changed_at DESC, batch_no DESC")
+UPSERT_CLIENTS_BY_ARRIVAL_SQL = _upsert_sql("batch_no DESC, changed_at DESC")
+CLIENT_MERGE_COUNTS_SQL = f"""WITH w AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY changed_at DESC, batch_no DESC,
+      {', '.join(f'{c} DESC NULLS LAST' for c in CLIENT_FIELDS)}) AS _r
+    FROM client_updates) WHERE _r = 1)
+SELECT (SELECT count(*) FROM client_updates) AS update_rows,
+       (SELECT count(DISTINCT {KEY}) FROM client_updates) AS update_keys,
+       (SELECT count(*) FROM w WHERE {KEY} NOT IN (SELECT {KEY} FROM client_store)) AS inserted,
+       (SELECT count(*) FROM w JOIN client_store s USING ({KEY})) AS replaced,
+       (SELECT count(*) FROM w JOIN client_store s USING ({KEY})
+         WHERE {' AND '.join(f'w.{c} IS NOT DISTINCT FROM s.{c}' for c in CLIENT_FIELDS)}) AS same_values,
+       (SELECT count(*) FROM client_store WHERE {KEY} NOT IN (SELECT {KEY} FROM w)) AS untouched,
+       (SELECT count(*) FROM client_store WHERE {KEY} NOT IN (SELECT {KEY} FROM w)) + (SELECT count(*) FROM w) AS rows_after"""
+CLIENT_CHANGE_SUMMARY_SQL = f"""WITH u AS (
+  SELECT *, max(changed_at) OVER (PARTITION BY {KEY} ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _bar
+  FROM client_updates)
+SELECT {KEY}, count(*) AS n_changes,
+       count(DISTINCT ({KEY}, batch_no, changed_at, {_F})) AS n_distinct,
+       count(DISTINCT batch_no) AS n_batches, min(changed_at) AS first_changed_at, max(changed_at) AS last_changed_at,
+       count(*) FILTER (WHERE changed_at < _bar) AS late
+FROM u GROUP BY {KEY}"""

@@ -116,3 +116,50 @@ def late_files(spark: SparkSession, base: str) -> DataFrame:
         return ranked.loc[ranked["overtaken_by"] > 0, ["feed", "feed_file", "first_landed_at", "overtaken_by"]]
 
     return files.groupBy("folder").applyInPandas(overtaken, schema=LATE_SCHEMA)
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB queries over the same tables, used by the tests as an independent check.
+
+ALL_FEEDS_CTE = """WITH feeds AS (
+  SELECT 'registrations' AS feed, feed_file, line_no, landed_at, line FROM registration_lines
+  UNION ALL SELECT 'clients', feed_file, line_no, landed_at, line FROM client_lines
+  UNION ALL SELECT 'prospects', feed_file, line_no, landed_at, line FROM prospect_lines
+),
+files AS (
+  SELECT feed, feed_file, count(DISTINCT landed_at) AS deliveries, min(landed_at) AS first_landed_at,
+         max(landed_at) AS last_landed_at
+  FROM feeds GROUP BY feed, feed_file
+)"""
+
+FEED_FILE_MANIFEST_SQL = f"""{ALL_FEEDS_CTE}
+SELECT f.feed, f.feed_file, CAST(f.deliveries AS INTEGER) AS deliveries, f.first_landed_at, f.last_landed_at,
+       count(*) AS lines, sum(strlen(d.line) + 1) AS bytes
+FROM files f JOIN (SELECT DISTINCT feed_file, landed_at, line_no, line FROM feeds) d
+  ON d.feed_file = f.feed_file AND d.landed_at = f.first_landed_at
+GROUP BY ALL"""
+LANDED_ROWS_PER_MONTH_SQL = f"""{ALL_FEEDS_CTE}
+SELECT feed, CAST(date_trunc('month', landed_at) AS DATE) AS month,
+       count(DISTINCT (feed_file, landed_at)) AS deliveries, count(*) AS rows
+FROM feeds GROUP BY ALL"""
+LATE_FILES_SQL = f"""{ALL_FEEDS_CTE},
+located AS (SELECT *, regexp_extract(feed_file, '^(.*)/', 1) AS folder FROM files)
+SELECT a.feed, a.feed_file, a.first_landed_at, count(*) AS overtaken_by
+FROM located a JOIN located b
+  ON a.folder = b.folder AND b.feed_file > a.feed_file AND b.first_landed_at < a.first_landed_at
+GROUP BY ALL"""
+REDELIVERED_FILES_SQL = f"""{ALL_FEEDS_CTE},
+d AS (SELECT DISTINCT feed_file, landed_at, line_no, line FROM feeds),
+later AS (
+  SELECT f.feed_file, d.landed_at,
+         count(*) AS n, count(*) FILTER (WHERE e.line = d.line) AS same
+  FROM files f JOIN d ON d.feed_file = f.feed_file AND d.landed_at <> f.first_landed_at
+  LEFT JOIN d e ON e.feed_file = d.feed_file AND e.line_no = d.line_no AND e.landed_at = f.first_landed_at
+  GROUP BY ALL),
+first_n AS (
+  SELECT f.feed_file, count(*) AS n FROM files f JOIN d ON d.feed_file = f.feed_file AND d.landed_at = f.first_landed_at
+  GROUP BY ALL)
+SELECT f.feed, f.feed_file, CAST(f.deliveries AS INTEGER) AS deliveries,
+       bool_and(l.n = fn.n AND l.same = l.n) AS identical
+FROM files f JOIN later l USING (feed_file) JOIN first_n fn USING (feed_file)
+WHERE f.deliveries >= 2 GROUP BY ALL"""

@@ -17,6 +17,7 @@ from forecourt.operators.summaries import outcome_table
 from forecourt.operators.tables import create_table, spec_schema
 from forecourt.operators.validate import RejectLimitExceeded
 from forecourt.plans.schemas import MARKETING, MARKETING_OUTCOMES, table_path
+from forecourt.plans.sqltext import bound_cte, checked_cte, data_lines_cte
 from forecourt.session import job, unique_name, work_dir
 from forecourt.sources.feeds import data_lines, read_line_table
 
@@ -85,3 +86,42 @@ def marketing_load_with_limit(spark: SparkSession, base: str, max_errors: int =
         ]
     )
     return spark.createDataFrame([(max_errors, rejected, loaded)], schema)
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB queries over the same tables, used by the tests as an independent check.
+
+_MKT_LINES = data_lines_cte("prospect_lines", "mkt_lines")
+_MKT_BOUND = bound_cte("mkt_lines", "mkt_bound", MARKETING.names, ["feed_file", "line_no", "first_landed_at", "line"])
+_MKT_CHECKED = checked_cte(
+    "mkt_bound",
+    "mkt_pre",
+    MARKETING,
+    ["feed_file", "line_no", "first_landed_at", "line"],
+    ["arity", "not_null", "type", "width", "range", "domain"],
+    n_fields="n_fields",
+)
+
+#: CTE ``mkt_checked``: every data line with its outcome (``reason`` NULL when loaded).
+CHECKED_PROSPECTS_CTE = f"""WITH {_MKT_LINES},
+{_MKT_BOUND},
+{_MKT_CHECKED},
+mkt_checked AS (
+  SELECT * EXCLUDE (reason, "column", _r),
+         CASE WHEN reason IS NULL AND _r > 1 THEN 'duplicate_key' ELSE reason END AS reason,
+         CASE WHEN reason IS NULL AND _r > 1 THEN 'marketingId' ELSE "column" END AS "column"
+  FROM (SELECT *, CASE WHEN reason IS NULL THEN row_number() OVER (
+          PARTITION BY reason IS NULL, marketing_id ORDER BY first_landed_at, feed_file, line_no) END AS _r
+        FROM mkt_pre)
+)"""
+
+LOAD_MARKETING_SQL = f"{CHECKED_PROSPECTS_CTE} SELECT {', '.join(MARKETING.names)} FROM mkt_checked WHERE reason IS NULL"
+MARKETING_REJECTS_SQL = (
+    f'{CHECKED_PROSPECTS_CTE} SELECT feed_file, line_no, line AS raw, reason, "column" FROM mkt_checked WHERE reason IS NOT NULL'
+)
+MARKETING_LOAD_COUNTS_SQL = f"""{CHECKED_PROSPECTS_CTE}
+SELECT k.outcome, coalesce(c.n, 0) AS n
+FROM (VALUES {', '.join(f"('{o}')" for o in MARKETING_OUTCOMES)}) k(outcome)
+LEFT JOIN (SELECT coalesce(reason, 'accepted') AS outcome, count(*) AS n FROM mkt_checked GROUP BY 1) c USING (outcome)"""
+MARKETING_LOAD_WITH_LIMIT_SQL = f"""{CHECKED_PROSPECTS_CTE}
+SELECT 100 AS max_errors, count(*) AS rejected, count(*) <= 100 AS loaded FROM mkt_checked WHERE reason IS NOT NULL"""

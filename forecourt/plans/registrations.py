@@ -20,6 +20,7 @@ from forecourt.operators.summaries import count_rows, preview, reconcile_counts
 from forecourt.operators.validate import VIEW_CHECKS, coerce_and_check
 from forecourt.functions.numbers import number_check
 from forecourt.plans.schemas import REGISTRATION_FIELDS, REGISTRATION_VIEW, table_path
+from forecourt.plans.sqltext import bound_cte, checked_cte, data_lines_cte, number_fails, number_value
 from forecourt.session import job, work_dir
 from forecourt.sources.feeds import data_lines, earliest_delivery, first_landings
 
@@ -228,3 +229,60 @@ def land_registration_files(spark: SparkSession, base: str) -> DataFrame:
     lines = earliest_delivery(registration_lines(spark, base))
     folder = work_dir(spark, "registration-landing")
     return land_dataset(spark, lines, folder).select("feed_file", "line_no", "line")
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB queries over the same tables, used by the tests as an independent check.
+
+_REG_LINES = data_lines_cte("registration_lines", "reg_lines")
+_REG_RAW = bound_cte("reg_lines", "reg_raw", REGISTRATION_FIELDS, ["feed_file", "line_no", "first_landed_at"])
+_REG_CHECKED = checked_cte("reg_raw", "reg_checked", REGISTRATION_VIEW, ["feed_file", "line_no", "first_landed_at"], ["type", "width"])
+
+#: CTEs ``reg_lines``, ``reg_raw``, ``reg_checked`` and ``reg_typed``.
+TYPED_REGISTRATIONS_CTE = f"""WITH {_REG_LINES},
+{_REG_RAW},
+{_REG_CHECKED},
+reg_typed AS (SELECT * FROM reg_checked WHERE reason IS NULL)"""
+
+_OUT = ", ".join(OUT)
+
+REGISTRATIONS_RAW_TABLE_SQL = f"{TYPED_REGISTRATIONS_CTE} SELECT {_OUT} FROM reg_raw"
+REGISTRATIONS_TYPED_VIEW_SQL = f"{TYPED_REGISTRATIONS_CTE} SELECT {_OUT} FROM reg_typed"
+REGISTRATION_VIEW_REJECTS_SQL = (
+    f'{TYPED_REGISTRATIONS_CTE} SELECT feed_file, line_no, reason, "column" FROM reg_checked WHERE reason IS NOT NULL'
+)
+COUNT_REGISTRATIONS_SQL = f"{TYPED_REGISTRATIONS_CTE} SELECT count(*) AS n FROM reg_lines"
+REGISTRATION_LAYER_COUNTS_SQL = f"""{TYPED_REGISTRATIONS_CTE}
+SELECT layer, n, n - (SELECT count(*) FROM reg_lines) AS delta FROM (
+  SELECT 'lines' AS layer, count(*) AS n FROM reg_lines
+  UNION ALL SELECT 'raw', count(*) FROM reg_raw
+  UNION ALL SELECT 'typed', count(*) FROM reg_typed)"""
+REGISTRATIONS_TYPED_TRUNCATED_SQL = f"""{TYPED_REGISTRATIONS_CTE}
+SELECT feed_file, line_no,
+  left(nullif(immatriculation, ''), 12) AS immatriculation, left(nullif(marque, ''), 12) AS marque,
+  left(nullif(nom, ''), 12) AS nom, {number_value("nullif(puissance, '')", 8)} AS puissance,
+  left(nullif(longueur, ''), 12) AS longueur, {number_value("nullif(nb_places, '')", 3)} AS nb_places,
+  {number_value("nullif(nb_portes, '')", 3)} AS nb_portes, left(nullif(couleur, ''), 12) AS couleur,
+  left(nullif(occasion, ''), 12) AS occasion, {number_value("nullif(prix, '')", 8)} AS prix
+FROM reg_raw
+WHERE NOT ({number_fails("nullif(puissance, '')", 8)} OR {number_fails("nullif(nb_places, '')", 3)}
+        OR {number_fails("nullif(nb_portes, '')", 3)} OR {number_fails("nullif(prix, '')", 8)})"""
+NUMBER_REGISTRATIONS_SQL = f"""{TYPED_REGISTRATIONS_CTE}
+SELECT row_number() OVER (ORDER BY first_landed_at, feed_file, line_no) AS registration_id, feed_file, line_no
+FROM reg_typed"""
+REGISTRATION_REJECTS_PER_FILE_SQL = f"""{TYPED_REGISTRATIONS_CTE}
+SELECT f.feed_file, coalesce(d.n, 0) AS data_lines, coalesce(t.n, 0) AS typed,
+       coalesce(d.n, 0) - coalesce(t.n, 0) AS rejected
+FROM reg_lines_first f
+LEFT JOIN (SELECT feed_file, count(*) AS n FROM reg_raw GROUP BY feed_file) d USING (feed_file)
+LEFT JOIN (SELECT feed_file, count(*) AS n FROM reg_typed GROUP BY feed_file) t USING (feed_file)"""
+REGISTRATIONS_PER_MODEL_SQL = f"{TYPED_REGISTRATIONS_CTE} SELECT marque, nom, count(*) AS n FROM reg_typed GROUP BY marque, nom"
+REGISTRATIONS_NEW_VS_USED_PER_BRAND_SQL = f"""{TYPED_REGISTRATIONS_CTE}
+SELECT marque, count(*) FILTER (WHERE occasion = 'FALSE') AS n_new, count(*) FILTER (WHERE occasion = 'TRUE') AS n_used,
+       count(*) FILTER (WHERE occasion IS NULL OR occasion NOT IN ('TRUE', 'FALSE')) AS n_other
+FROM reg_typed GROUP BY marque"""
+DUPLICATE_PLATES_SQL = f"""{TYPED_REGISTRATIONS_CTE}
+SELECT immatriculation, count(*) AS n, count(DISTINCT feed_file) AS n_files
+FROM reg_typed WHERE immatriculation IS NOT NULL GROUP BY immatriculation HAVING count(*) >= 2"""
+LAND_REGISTRATION_FILES_SQL = f"""WITH {_REG_LINES}
+SELECT feed_file, line_no, line FROM reg_lines_all"""
