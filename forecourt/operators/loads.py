@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,9 @@ def landed_files(spark: SparkSession, folder: str, column: str = "feed_file") ->
         return set()
     found = set()
     for p in paths:
-        for part in p.split("/"):
+        # input files are URIs: decode the URI first, then Spark's escaping of the
+        # partition value in the folder name
+        for part in unquote(urlparse(p).path).split("/"):
             if part.startswith(f"{column}="):
                 found.add(unquote(part[len(column) + 1 :]))
     return found
@@ -81,16 +83,22 @@ def bind_spec(lines: DataFrame, spec: TableSpec, keep: list[str], sep: str = ","
     )
 
 
-def validate_lines(lines: DataFrame, spec: TableSpec, order: list[str] = FEED_ORDER) -> DataFrame:
+def validate_lines(
+    lines: DataFrame, spec: TableSpec, order: list[str] = FEED_ORDER, materialize: bool = False
+) -> DataFrame:
     """Validate data lines against a constrained table's spec, one reason per reject.
 
     Checks: arity, not_null, type, width, range, domain and, when the spec has a
     key, duplicate_key among otherwise valid lines (the first line in ``order`` keeps
     the key). Keeps ``feed_file``, ``line_no``, ``first_landed_at`` and the raw line.
+    With ``materialize`` the per-line checks are checkpointed before the key check,
+    which reads them twice (for each key's first holder, and to flag the others).
     """
     keep = ["feed_file", "line_no", "first_landed_at", "line"]
     bound = bind_spec(lines, spec, keep)
     checked = coerce_and_check(bound, spec, LOAD_CHECKS, n_fields="n_fields", keep=keep)
+    if materialize:
+        checked = checked.checkpoint(eager=True)
     if spec.key:
         checked = check_primary_key(checked, spec.key, order, label=spec.column(spec.key).report_name)
     return checked
@@ -120,14 +128,16 @@ def truncate_load(
 ) -> LoadResult:
     """Replace ``table``'s rows with the lines that pass every check of ``spec``.
 
-    The validated lines are checkpointed once, so counts, accepted rows and rejects
+    The checked lines are checkpointed once, so counts, accepted rows and rejects
     come from the same rows. Rejects are counted before the target is touched; over
     the limit a :class:`RejectLimitExceeded` names the count and the table keeps its
     rows. Otherwise rejects are written under ``root/rejects`` and the accepted rows
     become the table's new version.
     """
     ensure_checkpointing(spark)
-    validated = validate_lines(lines, spec).checkpoint(eager=True)
+    # Line checks are checkpointed once; the key check over them is deterministic, so
+    # the counts and both writes below all see the same outcomes.
+    validated = validate_lines(lines, spec, materialize=True)
     accepted, rejects, counts = apply_reject_limit(validated, max_errors)
     run = f"{root.rstrip('/')}/rejects/{_run_id()}"
     write_rejects(rejects, run)
