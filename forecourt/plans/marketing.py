@@ -38,9 +38,10 @@ def create_marketing_table(spark: SparkSession, name: str, root: str) -> None:
     create_table(spark, name, spec_schema(MARKETING), location=path)
 
 
-def run_marketing_load(spark: SparkSession, base: str, max_errors: int | None = None):
+def run_marketing_load(spark: SparkSession, base: str, max_errors: int | None = None, name: str | None = None):
+    """Create a marketing table (``name`` or a new one) and load the prospect feed into it."""
     root = work_dir(spark, "marketing")
-    name = unique_name("marketing")
+    name = name or unique_name("marketing")
     create_marketing_table(spark, name, root)
     return truncate_load(spark, prospect_data_lines(spark, base), name, MARKETING, root, max_errors=max_errors)
 
