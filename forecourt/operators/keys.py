@@ -23,25 +23,33 @@ def assign_surrogate_key(
     order: list[str],
     start: int = 1,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    stage: str | None = None,
 ) -> DataFrame:
     """Add ``name``: start, start+1, ... without gaps, in ``order``.
 
     The last ``order`` column must be integral; the others form the major order. The
-    order must be unique per row for the numbering to be reproducible.
+    order must be unique per row for the numbering to be reproducible. The input is
+    read twice (block sizes, then numbering); with ``stage`` it is first written
+    there as Parquet, so an expensive input is computed once.
     """
     if not order:
         raise ValueError("an order is required")
     *major, minor = order
     block = F.struct(*[F.col(c) for c in major], F.floor(F.col(minor) / F.lit(block_rows)).alias("_b"))
+    if stage is not None:
+        df.write.mode("errorifexists").parquet(stage)
+        df = df.sparkSession.read.parquet(stage)
     tagged = df.withColumn("_block", block)
+    within = Window.partitionBy("_block").orderBy(*[F.col(c) for c in order])
+    numbered = tagged.withColumn("_rn", F.row_number().over(within))
+    # block sizes: a partial count per task, then one row per block
     sizes = tagged.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         F.col("_block").alias("_block_o"),
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    within = Window.partitionBy("_block").orderBy(*[F.col(c) for c in order])
-    numbered = tagged.join(offsets, tagged["_block"].eqNullSafe(offsets["_block_o"]), "inner")
-    return numbered.withColumn(
-        name, (F.col("_offset") + F.row_number().over(within) + F.lit(start - 1)).cast("bigint")
-    ).drop("_block", "_block_o", "_offset")
+    joined = numbered.join(offsets, numbered["_block"].eqNullSafe(offsets["_block_o"]), "inner")
+    return joined.withColumn(
+        name, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("bigint")
+    ).drop("_block", "_block_o", "_offset", "_rn")

@@ -84,21 +84,22 @@ def bind_spec(lines: DataFrame, spec: TableSpec, keep: list[str], sep: str = ","
 
 
 def validate_lines(
-    lines: DataFrame, spec: TableSpec, order: list[str] = FEED_ORDER, materialize: bool = False
+    lines: DataFrame, spec: TableSpec, order: list[str] = FEED_ORDER, materialize: bool | str = False
 ) -> DataFrame:
     """Validate data lines against a constrained table's spec, one reason per reject.
 
     Checks: arity, not_null, type, width, range, domain and, when the spec has a
     key, duplicate_key among otherwise valid lines (the first line in ``order`` keeps
     the key). Keeps ``feed_file``, ``line_no``, ``first_landed_at`` and the raw line.
-    With ``materialize`` the per-line checks are checkpointed before the key check,
-    which reads them twice (for each key's first holder, and to flag the others).
+    With ``materialize`` (True, or a folder to write to) the per-line checks are
+    written once as Parquet before the key check, which reads them twice (for each
+    key's first holder, and to flag the others).
     """
     keep = ["feed_file", "line_no", "first_landed_at", "line"]
     bound = bind_spec(lines, spec, keep)
     checked = coerce_and_check(bound, spec, LOAD_CHECKS, n_fields="n_fields", keep=keep)
     if materialize:
-        checked = checked.checkpoint(eager=True)
+        checked = _stage(lines.sparkSession, checked, materialize if isinstance(materialize, str) else None)
     if spec.key:
         checked = check_primary_key(checked, spec.key, order, label=spec.column(spec.key).report_name)
     return checked
@@ -128,24 +129,24 @@ def truncate_load(
 ) -> LoadResult:
     """Replace ``table``'s rows with the lines that pass every check of ``spec``.
 
-    The checked lines are checkpointed once, so counts, accepted rows and rejects
-    come from the same rows. Rejects are counted before the target is touched; over
+    The checked lines are written once (under ``root/runs``), so counts, accepted
+    rows and rejects come from the same rows. Rejects are counted before the target is touched; over
     the limit a :class:`RejectLimitExceeded` names the count and the table keeps its
-    rows. Otherwise rejects are written under ``root/rejects`` and the accepted rows
-    become the table's new version.
+    rows. Otherwise rejects are written beside them and the accepted rows become the
+    table's new version.
     """
     ensure_checkpointing(spark)
-    # Line checks are checkpointed once; the key check over them is deterministic, so
-    # the counts and both writes below all see the same outcomes.
-    validated = validate_lines(lines, spec, materialize=True)
+    run = f"{root.rstrip('/')}/runs/{_run_id()}"
+    # Line checks are written once; the key check over them is deterministic, so the
+    # counts and both writes below all see the same outcomes.
+    validated = validate_lines(lines, spec, materialize=f"{run}/checked")
     accepted, rejects, counts = apply_reject_limit(validated, max_errors)
-    run = f"{root.rstrip('/')}/rejects/{_run_id()}"
-    write_rejects(rejects, run)
+    write_rejects(rejects, f"{run}/rejects")
     rows = accepted.select(*spec.names)
     replace_table_rows(spark, table, rows, f"{root.rstrip('/')}/data", sort_by=[spec.key] if spec.key else None)
     return LoadResult(
         accepted=spark.table(table),
-        rejects=spark.read.parquet(f"{run}/table"),
+        rejects=spark.read.parquet(f"{run}/rejects/table"),
         counts=counts,
         table=table,
     )
@@ -169,7 +170,9 @@ def ensure_keyed_table(spark: SparkSession, table: str, key: str, columns: list[
         create_table(spark, table, keyed_schema(key, columns), location=path)
 
 
-def number_lines(lines: DataFrame, key: str, columns: list[str], start: int = 1, sep: str = ",") -> DataFrame:
+def number_lines(
+    lines: DataFrame, key: str, columns: list[str], start: int = 1, sep: str = ",", stage: str | None = None
+) -> DataFrame:
     """Store-ready rows: lines with at least ``len(columns)`` fields, keyed densely.
 
     Extra fields are ignored; values stay text, unchecked. Keys follow the feed
@@ -177,7 +180,7 @@ def number_lines(lines: DataFrame, key: str, columns: list[str], start: int = 1,
     """
     split = lines.select(*FEED_ORDER, split_fields("line", sep).alias("_fields"))
     bound = split.where(F.size("_fields") >= F.lit(len(columns))).select(*FEED_ORDER, *bind_fields("_fields", columns))
-    return assign_surrogate_key(bound, key, FEED_ORDER, start=start).select(key, *columns)
+    return assign_surrogate_key(bound, key, FEED_ORDER, start=start, stage=stage).select(key, *columns)
 
 
 def upsert_table(spark: SparkSession, table: str, changes: DataFrame, key: str, columns: list[str], root: str, carry: list[str] | None = None) -> str:
@@ -201,10 +204,20 @@ def ingest_keyed(
     others stay. The table is created if absent; the write is staged.
     """
     ensure_keyed_table(spark, table, key, columns, root)
-    stored = number_lines(lines, key, columns)
+    stored = number_lines(lines, key, columns, stage=f"{root.rstrip('/')}/runs/{_run_id()}/numbered")
     upsert_table(spark, table, stored, key, columns, root)
     return LoadResult(accepted=spark.table(table), rejects=lines.where(F.size(split_fields("line")) < len(columns)), table=table)
 
 
 def load_spec_schema(spec: TableSpec) -> StructType:
     return spec_schema(spec)
+
+
+def _stage(spark: SparkSession, df: DataFrame, path: str | None) -> DataFrame:
+    """Write ``df`` once as Parquet and read it back, cutting its lineage."""
+    if path is None:
+        from forecourt.session import work_dir
+
+        path = work_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

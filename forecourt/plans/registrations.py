@@ -141,7 +141,8 @@ def registrations_typed_truncated(spark: SparkSession, base: str) -> DataFrame:
 def number_registrations(spark: SparkSession, base: str) -> DataFrame:
     """A dense registration id per typed row, in landing, file and line order."""
     typed = typed_registrations(registration_lines(spark, base)).select(*FEED_ORDER)
-    return assign_surrogate_key(typed, "registration_id", FEED_ORDER).select(
+    stage = work_dir(spark, "registration-order")
+    return assign_surrogate_key(typed, "registration_id", FEED_ORDER, stage=stage).select(
         "registration_id", "feed_file", "line_no"
     )
 
