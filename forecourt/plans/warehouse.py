@@ -30,7 +30,9 @@ def list_dealership_tables(spark: SparkSession, base: str) -> DataFrame:
     run_marketing_load(spark, base, name=f"{ns}.marketing")
     ingest_keyed(spark, data_lines(client_lines(spark, base)), f"{ns}.clients_keyed", KEY, CLIENT_FIELDS, f"{root}/clients")
     replace_table_rows(spark, f"{ns}.current_catalogue", current_catalogue(catalogue_rows(spark, base)), f"{root}/catalogue")
-    return list_tables(spark, ns, "*client*|*catalogue*").select("tableName")
+    listed = list_tables(spark, ns, "*client*|*catalogue*")
+    # temporary views show in every namespace's listing; keep the namespace's tables
+    return listed.where(~listed["isTemporary"]).select("tableName")
 
 
 DESCRIBE_MARKETING_TABLE_SQL = """SELECT * FROM (VALUES
