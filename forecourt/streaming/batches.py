@@ -36,6 +36,9 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The query that owns this store is its only writer, so after one read of
+        # the commit log its own commits keep this copy current.
+        self._known: list[dict] | None = None
 
     def _path(self, name: str, batch_id: int, attempt: str) -> str:
         return f"{self.root}/{name}/b{batch_id:010d}-{attempt}"
@@ -89,7 +92,9 @@ class BatchStore:
 
     def prior(self, batch_id: int) -> list[dict] | None:
         """Commits before ``batch_id``, or None when ``batch_id`` itself is committed."""
-        done = self.commits(batch_id + 1)
+        if self._known is None:
+            self._known = self.commits()
+        done = [c for c in self._known if c["batch_id"] <= batch_id]
         if any(c["batch_id"] == batch_id for c in done):
             return None
         return [c for c in done if c["batch_id"] < batch_id]
@@ -120,4 +125,7 @@ class BatchStore:
                 last_id = int(agg["m"]) if agg["m"] is not None else previous_id
         record = self.spark.createDataFrame([(batch_id, attempt, last_id, rows)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(self._path("commits", batch_id, attempt))
-        return {"batch_id": batch_id, "attempt": attempt, "last_id": last_id, "rows": rows}
+        done = {"batch_id": batch_id, "attempt": attempt, "last_id": last_id, "rows": rows}
+        if self._known is not None:
+            self._known = sorted(self._known + [done], key=lambda c: c["batch_id"])
+        return done
