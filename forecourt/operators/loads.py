@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from forecourt.functions.text import bind_fields, field_count, split_fields
+from forecourt.functions.text import bind_fields, split_fields
 from forecourt.operators.keys import assign_surrogate_key
 from forecourt.operators.merge import upsert_by_key
-from forecourt.operators.tables import create_table, replace_table_rows, spec_schema
+from forecourt.operators.tables import create_table, replace_table_rows
 from forecourt.operators.validate import (
     LOAD_CHECKS,
     apply_reject_limit,
@@ -209,9 +209,6 @@ def ingest_keyed(
     return LoadResult(accepted=spark.table(table), rejects=lines.where(F.size(split_fields("line")) < len(columns)), table=table)
 
 
-def load_spec_schema(spec: TableSpec) -> StructType:
-    return spec_schema(spec)
-
 
 def _stage(spark: SparkSession, df: DataFrame, path: str | None) -> DataFrame:
     """Write ``df`` once as Parquet and read it back, cutting its lineage."""

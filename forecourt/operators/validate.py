@@ -30,20 +30,9 @@ _SEP = "\u0001"
 LOAD_CHECKS = ("arity", "not_null", "type", "width", "range", "domain")
 
 
-def _first_label(failures: list[tuple[Column, str | None]]) -> tuple[Column, Column]:
-    """(any failed, label of the first failure) over (condition, label) pairs."""
-    any_failed = F.lit(False)
-    label = F.lit(None).cast("string")
-    for cond, name in reversed(failures):
-        label = F.when(cond, F.lit(name).cast("string")).otherwise(label)
-    for cond, _ in failures:
-        any_failed = any_failed | cond
-    return any_failed, label
-
-
-def check_not_null(spec: TableSpec, values: dict[str, Column]) -> list[tuple[Column, str]]:
-    """NOT NULL on the spec's non-nullable columns; empty text counts as NULL."""
-    return [(values[c.name].isNull(), c.report_name) for c in spec.columns if not c.nullable]
+def check_not_null(value: Column) -> Column:
+    """NOT NULL; empty text has already become NULL."""
+    return value.isNull()
 
 
 def check_range(col: ColumnSpec, value: Column) -> Column:
@@ -90,7 +79,7 @@ def coerce_and_check(
     for c in numbers:
         parts_cols += [p.alias(f"_{n}_{c.name}") for n, p in number_parts(F.col(f"_trim_{c.name}"), c.precision)]
     parted = trimmed.select("*", *parts_cols)
-    stage1 = [F.col(c.name).isNull().alias(f"_null_{c.name}") for c in spec.columns if not c.nullable]
+    stage1 = [check_not_null(F.col(c.name)).alias(f"_null_{c.name}") for c in spec.columns if not c.nullable]
     for c in spec.columns:
         if c.is_number:
             names = ("decimal", "negative", "digits", "fraction", "has_point")
@@ -115,7 +104,7 @@ def coerce_and_check(
             x = F.col(c.name)
             cond = None
             if check == "not_null" and not c.nullable:
-                cond = F.col(f"_null_{c.name}")
+                cond = F.col(f"_null_{c.name}")  # flagged on the text, before conversion
             elif check == "type" and c.is_number:
                 cond = F.col(f"_type_{c.name}")
             elif check == "width" and not c.is_number and c.width is not None:

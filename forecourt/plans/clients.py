@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import drop_trailing_cr, split_fields
 from forecourt.operators.loads import ingest_keyed, upsert_table
-from forecourt.operators.merge import latest_per_key, merge_summary, upsert_by_key
+from forecourt.operators.merge import latest_per_key, merge_summary
 from forecourt.operators.summaries import count_rows, format_rows, lookup_by_key, outcome_table, preview
-from forecourt.operators.tables import declare_external, replace_table_rows
+from forecourt.operators.tables import declare_external
 from forecourt.operators.validate import VIEW_CHECKS, coerce_and_check
 from forecourt.plans.schemas import CLIENT_FIELDS, CLIENT_VIEW, table_path
 from forecourt.plans.sqltext import checked_cte, data_lines_cte

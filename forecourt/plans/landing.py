@@ -83,8 +83,8 @@ def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
         "feed_file",
         ((F.col("_n") == F.coalesce("_first_n", F.lit(0))) & (F.col("_same") == F.col("_n"))).alias("_identical"),
     )
-    verdict = per_delivery.groupBy("feed_file").agg(F.min(F.col("_identical").cast("int")).alias("_all"))
-    return multi.join(verdict, "feed_file", "left").select(
+    all_same = per_delivery.groupBy("feed_file").agg(F.min(F.col("_identical").cast("int")).alias("_all"))
+    return multi.join(all_same, "feed_file", "left").select(
         "feed", "feed_file", "deliveries", (F.coalesce("_all", F.lit(1)) == 1).alias("identical")
     )
 

@@ -1,7 +1,7 @@
 """Declarative table specs: the single source of a table's columns, types and rules.
 
 A spec drives splitting, binding, type conversion, width and constraint checks and
-the names used in reject reports, so that a feed's whole contract sits in one place.
+the names used in reject reports, so that a feed's rules sit in one place.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ from forecourt.functions.text import drop_trailing_cr
 from forecourt.operators.loads import number_lines
 from forecourt.operators.merge import latest_per_key, upsert_by_key
 from forecourt.plans.clients import BY_CHANGE_TIME, CLIENT_FIELDS, KEY
-from forecourt.plans.registrations import checked_registrations, raw_registrations
+from forecourt.plans.registrations import checked_registrations
 from forecourt.plans.schemas import REGISTRATION_FIELDS
 from forecourt.session import tune
 from forecourt.sources.feeds import skip_header

@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from forecourt.operators.loads import number_lines
 from forecourt.operators.merge import latest_per_key, upsert_by_key
 from forecourt.plans.clients import BY_CHANGE_TIME, CLIENT_FIELDS, KEY
@@ -103,4 +101,3 @@ def test_client_updates_stream_never_lets_late_changes_win(spark, scratch):
     assert got == want
     assert {r[0]: r[1] for r in got}[1] == "40"  # the late change of client 1 lost
     assert {r[0]: r[1] for r in got}[2] == "77"
-    assert F is not None
