@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 #: fraction alone. ``\z`` anchors at the absolute end of the text.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
+#: Leading spaces, or trailing spaces up to the absolute end of the text.
+TRIM_PATTERN = r"^ +| +\z"
+
+#: The integer digits of a decimal number, without sign or leading zeros.
+LEADING_DIGITS_PATTERN = r"^[+-]?0*([0-9]*)"
+
 
 @dataclass(frozen=True)
 class NumberCheck:
@@ -29,7 +35,7 @@ class NumberCheck:
 
 def strip_spaces(c: Column) -> Column:
     """The text without leading and trailing spaces (other whitespace is kept)."""
-    return F.regexp_replace(c, r"^ +| +\z", "")
+    return F.regexp_replace(c, TRIM_PATTERN, "")
 
 
 def number_parts(text: Column, precision: int) -> list[tuple[str, Column]]:
@@ -41,7 +47,7 @@ def number_parts(text: Column, precision: int) -> list[tuple[str, Column]]:
     return [
         ("decimal", t.rlike(DECIMAL_PATTERN)),
         ("negative", t.startswith("-")),
-        ("digits", F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1)),
+        ("digits", F.regexp_extract(t, LEADING_DIGITS_PATTERN, 1)),
         ("fraction", F.substring(F.substring_index(t, ".", -1), 1, 1)),
         ("has_point", F.instr(t, ".") > 0),
     ]

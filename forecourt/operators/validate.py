@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import number_from_parts, number_parts, strip_spaces
-from forecourt.functions.text import empty_as_null
+from forecourt.functions.numbers import DECIMAL_PATTERN, LEADING_DIGITS_PATTERN, TRIM_PATTERN
 from forecourt.spec import ColumnSpec, TableSpec
 
 #: The order in which checks are applied; the first failing one names the reject.
@@ -24,7 +23,7 @@ CHECK_ORDER = ("arity", "not_null", "type", "width", "range", "domain", "duplica
 VIEW_CHECKS = ("type", "width")
 
 #: Separates the check from the column in the combined outcome text.
-_SEP = "\u0001"
+_SEP = "|"
 
 #: Checks of a constrained table load, before the primary-key rule.
 LOAD_CHECKS = ("arity", "not_null", "type", "width", "range", "domain")
@@ -50,6 +49,14 @@ def check_domain(col: ColumnSpec, value: Column) -> Column:
     return value.isNotNull() & ~value.isin(list(col.domain or ()))
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def coerce_and_check(
     df: DataFrame,
     spec: TableSpec,
@@ -64,81 +71,98 @@ def coerce_and_check(
     columns (ints for NUMBER(p), text unchanged otherwise), ``reason`` and ``column``.
     ``n_fields`` names a field-count column for the ``arity`` check.
 
-    The work is done in three narrow projections (values, per-check failure flags,
-    then the reason), so each expression is evaluated once per row and the generated
-    code stays small.
+    The work is done in a few narrow projections (cleaned text, the parts of each
+    number, converted values, one flag per check and column, then the outcome), so
+    each expression is evaluated once per row and the generated code stays small.
+    Each projection is written as SQL expression text and sent to the JVM in one
+    call, which keeps planning cheap for wide specs.
     """
     keep = list(keep or [])
     carried = keep + ([n_fields] if n_fields and n_fields not in keep else [])
-
-    # 1. values: empty text as NULL; numbers split into their parts once.
-    cleaned = df.select(*[F.col(k) for k in carried], *[empty_as_null(F.col(c.name)).alias(c.name) for c in spec.columns])
+    base = [_q(k) for k in carried]
     numbers = [c for c in spec.columns if c.is_number]
-    trimmed = cleaned.select("*", *[strip_spaces(F.col(c.name)).alias(f"_trim_{c.name}") for c in numbers])
-    parts_cols = []
+
+    # 1. empty text as NULL; numbers also trimmed of spaces
+    stage = base + [f"nullif({_q(c.name)}, '') AS {_q(c.name)}" for c in spec.columns]
+    stage += [f"regexp_replace(nullif({_q(c.name)}, ''), r'{TRIM_PATTERN}', '') AS {_q('_t_' + c.name)}" for c in numbers]
+    df = df.selectExpr(*stage)
+
+    # 2. the parts of each number, each regular expression once
+    stage = base + [_q(c.name) for c in spec.columns]
     for c in numbers:
-        parts_cols += [p.alias(f"_{n}_{c.name}") for n, p in number_parts(F.col(f"_trim_{c.name}"), c.precision)]
-    parted = trimmed.select("*", *parts_cols)
-    stage1 = [check_not_null(F.col(c.name)).alias(f"_null_{c.name}") for c in spec.columns if not c.nullable]
+        t = _q("_t_" + c.name)
+        stage += [
+            f"{t} RLIKE r'{DECIMAL_PATTERN}' AS {_q('_dec_' + c.name)}",
+            f"startswith({t}, '-') AS {_q('_neg_' + c.name)}",
+            f"regexp_extract({t}, r'{LEADING_DIGITS_PATTERN}', 1) AS {_q('_dig_' + c.name)}",
+            f"instr({t}, '.') > 0 AND substring(substring_index({t}, '.', -1), 1, 1) >= '5' AS {_q('_up_' + c.name)}",
+        ]
+    df = df.selectExpr(*stage)
+
+    # 3. converted values, NULL flags on the text and type-failure flags
+    stage = list(base)
     for c in spec.columns:
+        x = _q(c.name)
+        if not c.nullable:
+            stage.append(f"{x} IS NULL AS {_q('_null_' + c.name)}")
         if c.is_number:
-            names = ("decimal", "negative", "digits", "fraction", "has_point")
-            nc = number_from_parts(F.col(c.name), {n: F.col(f"_{n}_{c.name}") for n in names}, c.precision)
-            stage1.append(nc.value.alias(c.name))
-            stage1.append(nc.failed.alias(f"_type_{c.name}"))
+            dig = _q("_dig_" + c.name)
+            magnitude = f"(coalesce(try_cast(nullif({dig}, '') AS INT), 0) + CASE WHEN {_q('_up_' + c.name)} THEN 1 ELSE 0 END)"
+            ok = f"({_q('_dec_' + c.name)} AND length({dig}) <= {c.precision} AND {magnitude} < {10 ** c.precision})"
+            signed = f"CASE WHEN {_q('_neg_' + c.name)} THEN -{magnitude} ELSE {magnitude} END"
+            stage.append(f"CASE WHEN {x} IS NOT NULL AND {ok} THEN CAST({signed} AS INT) END AS {x}")
+            stage.append(f"{x} IS NOT NULL AND NOT coalesce({ok}, false) AS {_q('_type_' + c.name)}")
         else:
-            stage1.append(F.col(c.name))
-    values = parted.select(*[F.col(k) for k in carried], *stage1)
+            stage.append(x)
+    df = df.selectExpr(*stage)
 
-    # 2. one boolean per (check, column) that can fail.
-    flags: dict[str, list[tuple[str, str | None]]] = {k: [] for k in CHECK_ORDER}
-    stage2 = []
+    # 4. one boolean per (check, column) that can fail
+    flags: list[tuple[str, str, str | None]] = []
+    stage = base + [_q(c.name) for c in spec.columns]
     for check in checks:
         if check == "arity":
             if n_fields is None:
                 raise ValueError("the arity check needs a field-count column")
-            stage2.append((F.col(n_fields) < F.lit(len(spec.columns))).alias("_arity"))
-            flags["arity"].append(("_arity", None))
+            stage.append(f"{_q(n_fields)} < {len(spec.columns)} AS `_f_arity`")
+            flags.append(("arity", "_f_arity", None))
             continue
         for c in spec.columns:
-            x = F.col(c.name)
+            x = _q(c.name)
             cond = None
             if check == "not_null" and not c.nullable:
-                cond = F.col(f"_null_{c.name}")  # flagged on the text, before conversion
+                cond = _q("_null_" + c.name)  # flagged on the text, before conversion
             elif check == "type" and c.is_number:
-                cond = F.col(f"_type_{c.name}")
+                cond = _q("_type_" + c.name)
             elif check == "width" and not c.is_number and c.width is not None:
-                cond = x.isNotNull() & (F.length(x) > F.lit(c.width))
+                cond = f"{x} IS NOT NULL AND length({x}) > {c.width}"
             elif check == "range" and (c.lo is not None or c.hi is not None):
-                cond = check_range(c, x)
+                bounds = []
+                if c.lo is not None:
+                    bounds.append(f"{x} < {c.lo}")
+                if c.hi is not None:
+                    bounds.append(f"{x} > {c.hi}")
+                cond = f"{x} IS NOT NULL AND ({' OR '.join(bounds)})"
             elif check == "domain" and c.domain is not None:
-                cond = check_domain(c, x)
+                cond = f"{x} IS NOT NULL AND NOT ({x} IN ({', '.join(_lit(d) for d in c.domain)}))"
             if cond is not None:
-                flag = f"_{check}_{c.name}"
-                stage2.append(cond.alias(flag))
-                flags[check].append((flag, c.report_name))
-    flagged = values.select(*[F.col(k) for k in carried], *[F.col(c.name) for c in spec.columns], *stage2)
+                flag = f"_f_{check}_{c.name}"
+                stage.append(f"{cond} AS {_q(flag)}")
+                flags.append((check, flag, c.report_name))
+    df = df.selectExpr(*stage)
 
-    # 3. the first failing (check, column) in order names the outcome. Each flag is
+    # 5. the first failing (check, column) in order names the outcome. Each flag is
     #    referenced once, so the expression stays linear in the number of checks
     #    even where the optimizer inlines it (for example into a pushed-down filter).
-    firsts = [
-        F.when(F.col(flag), F.lit(f"{check}{_SEP}{name or ''}"))
-        for check in checks
-        for flag, name in flags[check]
-    ]
-    outcome = F.coalesce(*firsts) if firsts else F.lit(None).cast("string")
-    tagged = flagged.select(
-        *[F.col(k) for k in keep], *[F.col(c.name) for c in spec.columns], outcome.alias("_outcome")
-    )
-    return fence(
-        tagged.select(
-            *[F.col(k) for k in keep],
-            *[F.col(c.name) for c in spec.columns],
-            F.substring_index("_outcome", _SEP, 1).alias("reason"),
-            F.nullif(F.substring_index("_outcome", _SEP, -1), F.lit("")).alias("column"),
-        )
+    cases = [f"CASE WHEN {_q(flag)} THEN {_lit(check + _SEP + (name or ''))} END" for check, flag, name in flags]
+    outcome = f"coalesce({', '.join(cases)})" if cases else "CAST(NULL AS STRING)"
+    out = [_q(k) for k in keep] + [_q(c.name) for c in spec.columns]
+    df = df.selectExpr(*out, f"{outcome} AS `_outcome`")
+    df = df.selectExpr(
+        *out,
+        f"substring_index(`_outcome`, '{_SEP}', 1) AS `reason`",
+        f"nullif(substring_index(`_outcome`, '{_SEP}', -1), '') AS `column`",
     )
+    return fence(df)
 
 
 def fence(df: DataFrame) -> DataFrame:
@@ -151,7 +175,7 @@ def fence(df: DataFrame) -> DataFrame:
     cannot cross, so each check runs exactly once per row; filters on the source
     columns are still pushed into the scan before this point.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.selectExpr("inline(array(struct(*)))")
 
 
 def check_primary_key(
