@@ -204,9 +204,19 @@ def ingest_keyed(
     others stay. The table is created if absent; the write is staged.
     """
     ensure_keyed_table(spark, table, key, columns, root)
-    stored = number_lines(lines, key, columns, stage=f"{root.rstrip('/')}/runs/{_run_id()}/numbered")
+    run = f"{root.rstrip('/')}/runs/{_run_id()}"
+    stored = number_lines(lines, key, columns, stage=f"{run}/numbered")
     upsert_table(spark, table, stored, key, columns, root)
-    return LoadResult(accepted=spark.table(table), rejects=lines.where(F.size(split_fields("line")) < len(columns)), table=table)
+    short = lines.where(F.size(split_fields("line")) < len(columns))
+    # lines stored and lines left out, counted from the staged numbering and the input
+    n_stored = spark.read.parquet(f"{run}/numbered").count()
+    n_short = short.count()
+    return LoadResult(
+        accepted=spark.table(table),
+        rejects=short,
+        counts={"stored": n_stored, "short": n_short},
+        table=table,
+    )
 
 
 
