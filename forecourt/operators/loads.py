@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from forecourt.functions.text import bind_fields, split_fields
 from forecourt.operators.keys import assign_surrogate_key
 from forecourt.operators.merge import upsert_by_key
-from forecourt.operators.tables import create_table, replace_table_rows
+from forecourt.operators.tables import replace_table_rows
 from forecourt.operators.validate import (
     LOAD_CHECKS,
     apply_reject_limit,
@@ -162,12 +162,19 @@ def keyed_schema(key: str, columns: list[str]) -> StructType:
     return StructType([StructField(key, LongType(), False)] + [StructField(c, StringType(), True) for c in columns])
 
 
-def ensure_keyed_table(spark: SparkSession, table: str, key: str, columns: list[str], root: str) -> None:
-    """Create the keyed table (integer key, text fields) if it does not exist."""
+#: Buckets of a keyed table. Merges join the table to the changes on the key; a
+#: table bucketed on the key is not shuffled for it. Size it so one bucket file
+#: stays around a few hundred MB at the table's expected size.
+KEYED_BUCKETS = 64
+
+
+def ensure_keyed_table(
+    spark: SparkSession, table: str, key: str, columns: list[str], root: str, buckets: int = KEYED_BUCKETS
+) -> None:
+    """Create the keyed table (integer key, text fields, bucketed on the key) if absent."""
     if not spark.catalog.tableExists(table):
-        path = f"{root.rstrip('/')}/data/v-initial"
-        spark.createDataFrame([], keyed_schema(key, columns)).write.mode("errorifexists").parquet(path)
-        create_table(spark, table, keyed_schema(key, columns), location=path)
+        empty = spark.createDataFrame([], keyed_schema(key, columns))
+        replace_table_rows(spark, table, empty, f"{root.rstrip('/')}/data", bucket_by=(key, buckets))
 
 
 def number_lines(
@@ -183,10 +190,23 @@ def number_lines(
     return assign_surrogate_key(bound, key, FEED_ORDER, start=start, stage=stage).select(key, *columns)
 
 
-def upsert_table(spark: SparkSession, table: str, changes: DataFrame, key: str, columns: list[str], root: str, carry: list[str] | None = None) -> str:
-    """Replace rows of ``table`` by key with ``changes`` (one row per key), staged."""
+def upsert_table(
+    spark: SparkSession,
+    table: str,
+    changes: DataFrame,
+    key: str,
+    columns: list[str],
+    root: str,
+    carry: list[str] | None = None,
+    buckets: int = KEYED_BUCKETS,
+) -> str:
+    """Replace rows of ``table`` by key with ``changes`` (one row per key), staged.
+
+    The new version is bucketed on the key, so the next merge reads the table
+    without shuffling it.
+    """
     merged = upsert_by_key(spark.table(table), changes, key, columns, carry=carry)
-    return replace_table_rows(spark, table, merged, f"{root.rstrip('/')}/data", sort_by=[key])
+    return replace_table_rows(spark, table, merged, f"{root.rstrip('/')}/data", bucket_by=(key, buckets))
 
 
 def ingest_keyed(

@@ -85,15 +85,21 @@ def replace_table_rows(
     rows: DataFrame,
     root: str,
     sort_by: list[str] | None = None,
+    bucket_by: tuple[str, int] | None = None,
 ) -> str:
     """Replace a table's rows with ``rows`` (truncate and load), staged and safe.
 
     ``rows`` may read the table itself. They are written to a new version folder
     under ``root``; only after the write succeeds is the table pointed there. With
     ``sort_by`` each file is sorted, which keeps Parquet min/max statistics tight so
-    key lookups skip row groups.
+    key lookups skip row groups. With ``bucket_by=(key, n)`` the version is hashed
+    into ``n`` buckets on ``key`` and the table is declared bucketed, so later joins
+    on the key (merges) shuffle only the other side.
     """
     path = new_version_path(root)
+    if bucket_by is not None:
+        _write_bucketed(spark, name, rows, path, *bucket_by)
+        return path
     out = rows
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
@@ -109,6 +115,31 @@ def replace_table_rows(
     return path
 
 
+def _write_bucketed(spark: SparkSession, name: str, rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    staging = f"{name.split('.')[-1]}_staging_{uuid.uuid4().hex[:8]}"
+    if "." in name:
+        staging = f"{name.rsplit('.', 1)[0]}.{staging}"
+    (
+        rows.write.format("parquet")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .mode("errorifexists")
+        .saveAsTable(staging)
+    )
+    spark.sql(f"DROP TABLE {_quote(staging)}")  # external: its files are the new version
+    declare_bucketed(spark, name, rows.schema, path, key, buckets)
+
+
+def declare_bucketed(spark: SparkSession, name: str, schema: StructType, location: str, key: str, buckets: int) -> None:
+    """(Re)declare ``name`` as an external Parquet table bucketed on ``key``."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(
+        f"CREATE TABLE {_quote(name)} ({ddl_columns(schema)}) USING parquet "
+        f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+
+
 def _same_columns(a: StructType, b: StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 

@@ -38,3 +38,17 @@ def test_dense_numbering_has_no_single_partition_window_over_rows(spark, data_di
     # the only single-partition exchange feeds the running sum over block sizes
     assert plan.count("SinglePartition") == 1
     assert "row_number() windowspecdefinition(_block" in plan
+
+
+def test_merges_do_not_shuffle_a_bucketed_keyed_table(spark, data_dir):
+    from forecourt.operators.loads import ensure_keyed_table
+    from forecourt.operators.merge import upsert_by_key
+    from forecourt.session import unique_name, work_dir
+
+    name = unique_name("keyed")
+    ensure_keyed_table(spark, name, "k", ["v"], work_dir(spark, "keyed-test"), buckets=8)
+    changes = spark.createDataFrame([(1, "a")], "k long, v string")
+    plan = upsert_by_key(spark.table(name), changes, "k", ["v"])._jdf.queryExecution().executedPlan().toString()
+    table_side, changes_side = plan.split("SortMergeJoin")[1].split("+- Sort", 1)
+    assert "FileScan parquet" in table_side and "Exchange" not in table_side
+    assert "Exchange hashpartitioning(k" in changes_side and ", 8)" in changes_side
