@@ -3,9 +3,9 @@
 Checks never drop rows. Each row gets ``reason`` (the first failing check, in
 :data:`CHECK_ORDER`) and ``column`` (the first failing column of that check, in spec
 order, named as the spec spells it), both NULL for a valid row. :func:`split_outcomes`
-then divides the rows. Everything is one projection of built-in expressions, so the
-checks run inside whole-stage code generation; only the primary-key rule needs an
-aggregate, which is combined map-side before its shuffle.
+then divides the rows. The checks are narrow projections of built-in expressions,
+with no shuffle; only the primary-key rule needs an aggregate, which is combined
+map-side before its shuffle.
 """
 
 from __future__ import annotations

@@ -63,13 +63,18 @@ def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     (file, line number), restricted to files with several deliveries: a delivery is
     identical when it has as many lines as the first and each matches exactly.
     """
-    lines = all_feeds(spark, base).select("feed", "feed_file", "landed_at", "line_no", "line").distinct()
+    lines = all_feeds(spark, base)
     files = lines.groupBy("feed", "feed_file").agg(
         F.countDistinct("landed_at").cast("int").alias("deliveries"),
         F.min("landed_at").alias("first_landed_at"),
     )
     multi = files.where(F.col("deliveries") >= 2)
-    rows = lines.join(multi.select("feed_file", "first_landed_at"), "feed_file")
+    # only the lines of files delivered more than once are shuffled and compared
+    rows = (
+        lines.join(multi.select("feed_file", "first_landed_at"), "feed_file")
+        .select("feed_file", "landed_at", "first_landed_at", "line_no", "line")
+        .distinct()
+    )
     first = rows.where(F.col("landed_at") == F.col("first_landed_at")).select(
         "feed_file", "line_no", F.col("line").alias("_first_line")
     )
