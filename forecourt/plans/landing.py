@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from forecourt.operators import ranking
 from forecourt.plans.schemas import FEEDS, table_path
 from forecourt.session import job
-from forecourt.sources.feeds import earliest_delivery, read_line_table
+from forecourt.sources.feeds import read_line_table
 
 
 def all_feeds(spark: SparkSession, base: str) -> DataFrame:
@@ -27,20 +27,31 @@ def feed_file_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Per landed file: deliveries, first and last landing, lines and bytes.
 
     Lines and bytes describe the earliest delivery; bytes count each line's UTF-8
-    length plus its line feed.
+    length plus its line feed. Three grouped aggregates, each combined map-side:
+    per line (copies collapse; only the line's length travels, not its text), per
+    delivery, then per file, where ``min_by`` picks the earliest delivery's figures.
     """
     lines = all_feeds(spark, base)
-    per_file = lines.groupBy("feed", "feed_file").agg(
-        F.countDistinct("landed_at").cast("int").alias("deliveries"),
+    per_line = lines.groupBy("feed", "feed_file", "landed_at", "line_no").agg(
+        F.max(F.octet_length("line") + F.lit(1)).alias("_bytes")
+    )
+    per_delivery = per_line.groupBy("feed", "feed_file", "landed_at").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("_bytes").alias("_bytes")
+    )
+    per_file = per_delivery.groupBy("feed", "feed_file").agg(
+        F.count(F.lit(1)).cast("int").alias("deliveries"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
+        F.min_by(F.struct("_lines", "_bytes"), "landed_at").alias("_first"),
     )
-    first = earliest_delivery(lines).groupBy("feed_file").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.sum(F.octet_length("line") + F.lit(1)).cast("bigint").alias("bytes"),
-    )
-    return per_file.join(first, "feed_file").select(
-        "feed", "feed_file", "deliveries", "first_landed_at", "last_landed_at", "lines", "bytes"
+    return per_file.select(
+        "feed",
+        "feed_file",
+        "deliveries",
+        "first_landed_at",
+        "last_landed_at",
+        F.col("_first._lines").cast("bigint").alias("lines"),
+        F.col("_first._bytes").cast("bigint").alias("bytes"),
     )
 
 

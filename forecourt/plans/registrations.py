@@ -22,7 +22,7 @@ from forecourt.functions.numbers import number_check
 from forecourt.plans.schemas import REGISTRATION_FIELDS, REGISTRATION_VIEW, table_path
 from forecourt.plans.sqltext import bound_cte, checked_cte, data_lines_cte, number_fails, number_value
 from forecourt.session import job, work_dir
-from forecourt.sources.feeds import data_lines, earliest_delivery, first_landings
+from forecourt.sources.feeds import data_line_keys, data_lines, earliest_delivery, first_landings
 
 #: The landed line table's fixed schema.
 LINE_SCHEMA = StructType(
@@ -94,7 +94,7 @@ def registration_view_rejects(spark: SparkSession, base: str) -> DataFrame:
 @job
 def count_registrations(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the raw table: data lines of each file's earliest delivery."""
-    return count_rows(data_lines(registration_lines(spark, base)))
+    return count_rows(data_line_keys(registration_lines(spark, base)))
 
 
 @job
@@ -104,7 +104,7 @@ def registration_layer_counts(spark: SparkSession, base: str) -> DataFrame:
     return reconcile_counts(
         spark,
         [
-            ("lines", data_lines(lines)),
+            ("lines", data_line_keys(lines)),
             ("raw", raw_registrations(lines)),
             ("typed", typed_registrations(lines)),
         ],

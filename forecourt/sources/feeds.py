@@ -62,3 +62,14 @@ def skip_header(lines: DataFrame, n: int = 1) -> DataFrame:
 def data_lines(lines: DataFrame, skip: int = 1) -> DataFrame:
     """Data lines of each file's earliest delivery, header skipped, one trailing CR dropped."""
     return skip_header(earliest_delivery(lines), skip).withColumn("line", drop_trailing_cr("line"))
+
+
+def data_line_keys(lines: DataFrame, skip: int = 1) -> DataFrame:
+    """``(feed_file, line_no)`` of each data line of the earliest deliveries.
+
+    For counting: the same rows as :func:`data_lines` without moving the text.
+    """
+    firsts = first_landings(lines).withColumnRenamed("feed_file", "_first_file")
+    keys = skip_header(lines.select("feed_file", "landed_at", "line_no"), skip)
+    cond = (F.col("feed_file") == F.col("_first_file")) & (F.col("landed_at") == F.col("first_landed_at"))
+    return keys.join(firsts, cond, "inner").select("feed_file", "line_no").distinct()
