@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.plans import recommend, registrations
@@ -39,8 +40,9 @@ def test_price_quantiles_rank_error(spark, data_dir):
             assert below <= q + 0.01 and at_or_below >= q - 0.01
 
 
-def test_preview_registrations_returns_nine_view_rows(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_preview_registrations_returns_nine_view_rows(spark, data_dir, scale):
+    base = os.path.join(data_dir, scale)
     got = registrations.preview_registrations(spark, base).collect()
     view = {(r["feed_file"], r["line_no"]): r for r in registrations.registrations_typed_view(spark, base).collect()}
     assert len(got) == min(9, len(view))
