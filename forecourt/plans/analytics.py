@@ -106,16 +106,24 @@ def clients_without_registration(spark: SparkSession, base: str) -> DataFrame:
     return clients.join(plates, "immatriculation", "left_anti").select("client_id", "immatriculation")
 
 
+def _plated(df: DataFrame) -> DataFrame:
+    return df.where(F.col("immatriculation").isNotNull())
+
+
 @job
 def average_client_age_by_model(spark: SparkSession, base: str) -> DataFrame:
     """Per (brand, model): distinct owning clients and their mean age.
 
-    Pairs are first reduced to one row per (brand, model, client), so a client with
-    several registrations of a model counts once.
+    Registrations are first reduced to distinct (plate, brand, model), so the join
+    yields one row per (client, model) however often a plate was registered: a
+    plate held by many clients or registered many times never multiplies rows.
     """
-    pairs = client_vehicle_pairs(spark, base)
-    owners = pairs.groupBy("marque", "nom", "client_id").agg(F.first("age").alias("age"))
-    return owners.groupBy("marque", "nom").agg(
+    models = _plated(typed_registrations(registration_lines(spark, base))).select(
+        "immatriculation", "marque", "nom"
+    ).distinct()
+    owners = _plated(typed_clients(client_store(spark, base))).select("client_id", "immatriculation", "age")
+    pairs = owners.join(models, "immatriculation")
+    return pairs.groupBy("marque", "nom").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_clients"),
         F.avg("age").cast("double").alias("avg_age"),
     )
@@ -123,9 +131,20 @@ def average_client_age_by_model(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def vehicle_mix_by_family_status(spark: SparkSession, base: str) -> DataFrame:
-    """Per (family status, length class): distinct clients and client-vehicle pairs."""
-    pairs = client_vehicle_pairs(spark, base)
-    per_client = pairs.groupBy("situation_familiale", "longueur", "client_id").agg(F.count(F.lit(1)).alias("_k"))
+    """Per (family status, length class): distinct clients and client-vehicle pairs.
+
+    Registrations are counted per (plate, length class) before the join, so each
+    client meets each class of its plate once and pairs are summed, not formed.
+    """
+    classes = (
+        _plated(typed_registrations(registration_lines(spark, base)))
+        .groupBy("immatriculation", "longueur")
+        .agg(F.count(F.lit(1)).alias("_k"))
+    )
+    owners = _plated(typed_clients(client_store(spark, base))).select(
+        "client_id", "immatriculation", "situation_familiale"
+    )
+    per_client = owners.join(classes, "immatriculation")
     return per_client.groupBy("situation_familiale", "longueur").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_clients"),
         F.sum("_k").cast("bigint").alias("n_pairs"),
