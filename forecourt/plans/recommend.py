@@ -47,7 +47,7 @@ def build_pipeline() -> Pipeline:
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=filled + encoded, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(family="multinomial", maxIter=100, regParam=0.01, elasticNetParam=0.0),
+        LogisticRegression(family="multinomial", maxIter=50, regParam=0.01, elasticNetParam=0.0),
     ]
     return Pipeline(stages=stages)
 
