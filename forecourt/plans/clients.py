@@ -80,6 +80,7 @@ def client_view_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def count_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Clients held in the keyed table, whatever their values."""
     return count_rows(client_store(spark, base))
 
 
