@@ -71,3 +71,21 @@ def test_late_file_ranking_matches_brute_force():
         ranked = count_later_and_earlier(frame.copy(), "name", "t", "k")
         want = dict(zip(frame["name"], _brute(frame)))
         assert dict(zip(ranked["name"], ranked["k"])) == want
+
+
+def test_scan_delimited_binds_by_position_without_quoting(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from forecourt.sources.delimited import scan_delimited
+
+    folder = f"{scratch}/csv"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/one.csv", "w") as f:
+        f.write('a,b,c\n1,"x,y"\n2, z ,\n')
+    with open(f"{folder}/two.csv", "w") as f:
+        f.write("a,b,c\n3,w,v,extra\n")
+    schema = StructType([StructField(n, StringType()) for n in "abc"])
+    rows = sorted(tuple(r) for r in scan_delimited(spark, folder, schema).collect())
+    assert rows == [("1", '"x', 'y"'), ("2", " z ", None), ("3", "w", "v")]
