@@ -42,33 +42,46 @@ def landed_files(spark: SparkSession, folder: str, column: str = "feed_file") ->
     return found
 
 
-def land_dataset(spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file") -> DataFrame:
+#: Lines per landed part file. Files up to this size land as exactly one text file;
+#: a larger file is cut into numbered parts so no single task writes all of it.
+LINES_PER_PART = 1 << 22
+
+
+def land_dataset(
+    spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file", lines_per_part: int = LINES_PER_PART
+) -> DataFrame:
     """Write each file's lines as one text file under ``folder`` and read them back.
 
     ``lines`` holds ``column``, ``line_no`` and ``line`` for one delivery per file.
-    Each file's rows go to one task, sorted by line number, and are written as one
-    text file in a folder named after the file (``column=<name>``), each line followed
-    by a line feed, so a CRLF file keeps its bytes. Files already present in
-    ``folder`` are never written again. Returns the folder's lines, numbered per file.
+    Each file's rows are sorted by line number and written as one text file in a
+    folder named after the file (``column=<name>/part=000000``), each line followed by a
+    line feed, so a CRLF file keeps its bytes. A file over ``lines_per_part`` lines
+    is written as several numbered parts by as many tasks. Files already present in
+    ``folder`` are never written again. Returns the folder's lines, numbered per
+    file across its parts.
     """
-    write_landed_files(spark, lines, folder, column)
-    return scan_lines(spark, folder).select(column, "line_no", "line")
+    write_landed_files(spark, lines, folder, column, lines_per_part)
+    return scan_lines(spark, folder, per=[column], parts=["part"]).select(column, "line_no", "line")
 
 
-def write_landed_files(spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file") -> None:
-    """The write half of :func:`land_dataset`: one text file per file name, in line order."""
+def write_landed_files(
+    spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file", lines_per_part: int = LINES_PER_PART
+) -> None:
+    """The write half of :func:`land_dataset`: one text file per file and part, in line order."""
     done = landed_files(spark, folder, column)
     todo = lines
     if done:
         landed = spark.createDataFrame([(d,) for d in sorted(done)], StructType([StructField(column, StringType())]))
         todo = lines.join(F.broadcast(landed), column, "left_anti")
+    # zero-padded, so parts sort the same as text or as numbers
+    part = F.format_string("%06d", F.floor((F.col("line_no") - F.lit(1)) / F.lit(lines_per_part)).cast("int"))
     (
-        todo.select(column, "line_no", "line")
-        .repartition(column)
-        .sortWithinPartitions(column, "line_no")
-        .select(column, "line")
+        todo.select(column, "line_no", "line", part.alias("part"))
+        .repartition(column, "part")
+        .sortWithinPartitions(column, "part", "line_no")
+        .select(column, "part", "line")
         .write.mode("append")
-        .partitionBy(column)
+        .partitionBy(column, "part")
         .text(folder)
     )
 

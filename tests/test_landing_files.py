@@ -33,6 +33,18 @@ def test_land_and_read_back_keeps_bytes_and_order(spark, scratch):
     assert sizes == {5, 2}
 
 
+def test_large_files_land_in_ordered_parts(spark, scratch):
+    rows = [("in/big.csv", i, f"line {i}") for i in range(1, 12)] + [("in/small.csv", 1, "only")]
+    df = spark.createDataFrame(rows, "feed_file string, line_no long, line string")
+    folder = f"{scratch}/parts"
+    back = land_dataset(spark, df, folder, lines_per_part=3)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    import glob
+
+    assert len(glob.glob(f"{folder}/feed_file=in%2Fbig.csv/part=*/*.txt")) == 4
+    assert len(glob.glob(f"{folder}/feed_file=in%2Fsmall.csv/part=*/*.txt")) == 1
+
+
 def test_scan_lines_numbers_lines_across_splits(spark, scratch):
     path = f"{scratch}/big.txt"
     with open(path, "w") as f:
