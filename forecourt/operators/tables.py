@@ -75,6 +75,20 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
+def _undeclare(spark: SparkSession, name: str) -> None:
+    """Remove a table's definition so it can be declared again over a new version.
+
+    Only external tables are undeclared: dropping one keeps all of its files. A
+    managed table is refused, since dropping it would delete its data.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+        raise ValueError(f"{name} is a {kind.lower()} table; versions are kept only for external tables")
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+
 def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
 
@@ -96,6 +110,8 @@ def replace_table_rows(
     into ``n`` buckets on ``key`` and the table is declared bucketed, so later joins
     on the key (merges) shuffle only the other side.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; versions are kept only for external tables")
     path = new_version_path(root)
     if bucket_by is not None:
         _write_bucketed(spark, name, rows, path, *bucket_by)
@@ -110,7 +126,7 @@ def replace_table_rows(
     else:
         # A new or changed set of columns: re-declare the (external) table over the
         # new version; dropping an external table keeps every file.
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        _undeclare(spark, name)
         create_table(spark, name, rows.schema, location=path)
     return path
 
@@ -133,7 +149,7 @@ def _write_bucketed(spark: SparkSession, name: str, rows: DataFrame, path: str,
 
 def declare_bucketed(spark: SparkSession, name: str, schema: StructType, location: str, key: str, buckets: int) -> None:
     """(Re)declare ``name`` as an external Parquet table bucketed on ``key``."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    _undeclare(spark, name)
     spark.sql(
         f"CREATE TABLE {_quote(name)} ({ddl_columns(schema)}) USING parquet "
         f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
@@ -146,6 +162,6 @@ def _same_columns(a: StructType, b: StructType) -> bool:
 
 def declare_external(spark: SparkSession, name: str, location: str, schema: StructType | None = None, fmt: str = "parquet") -> None:
     """Declare ``name`` as an external table over existing files (no copy)."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    _undeclare(spark, name)
     cols = f" ({ddl_columns(schema)})" if schema is not None else ""
     spark.sql(f"CREATE TABLE {_quote(name)}{cols} USING {fmt} LOCATION '{location}'")

@@ -119,3 +119,14 @@ def test_primary_key_ignores_rejected_rows(spark):
     got = check_primary_key(df, "k", ["o"]).orderBy("o").select("reason").collect()
     assert [r[0] for r in got] == ["type", None, "duplicate_key", None]
     assert LOAD_CHECKS[0] == "arity"
+
+
+def test_managed_tables_are_never_replaced(spark, scratch):
+    from forecourt.operators.tables import replace_table_rows
+
+    spark.sql("DROP TABLE IF EXISTS managed_marketing_test")
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("managed_marketing_test")
+    with pytest.raises(ValueError):
+        replace_table_rows(spark, "managed_marketing_test", spark.createDataFrame([(2,)], "x int"), scratch)
+    assert [r[0] for r in spark.table("managed_marketing_test").collect()] == [1]
+    spark.sql("DROP TABLE managed_marketing_test")
