@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote, urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -30,7 +31,7 @@ def landed_files(spark: SparkSession, folder: str, column: str = "feed_file") ->
     """Names of the files already landed under ``folder`` (from its partition folders)."""
     try:
         paths = spark.read.text(folder).inputFiles()
-    except Exception:
+    except AnalysisException:  # nothing landed yet: the folder does not exist
         return set()
     found = set()
     for p in paths:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -52,7 +53,7 @@ class BatchStore:
                 .parquet(f"{self.root}/commits")
             )
             log.limit(1).collect()
-        except Exception:
+        except AnalysisException:  # no commit yet: the folder does not exist
             return []
         if before is not None:
             log = log.where(F.col("batch_id") < F.lit(before))
