@@ -25,8 +25,8 @@ def list_dealership_tables(spark: SparkSession, base: str) -> DataFrame:
     """Build the marketing, keyed client and current catalogue tables in a new
     namespace and list those whose names match ``*client*|*catalogue*``."""
     ns = unique_name("dealership")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{ns}`")
     root = work_dir(spark, "warehouse")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{ns}` LOCATION '{root}/namespace'")
     run_marketing_load(spark, base, name=f"{ns}.marketing")
     ingest_keyed(spark, data_lines(client_lines(spark, base)), f"{ns}.clients_keyed", KEY, CLIENT_FIELDS, f"{root}/clients")
     replace_table_rows(spark, f"{ns}.current_catalogue", current_catalogue(catalogue_rows(spark, base)), f"{root}/catalogue")
