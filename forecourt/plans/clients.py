@@ -21,6 +21,7 @@ from forecourt.plans.schemas import CLIENT_FIELDS, CLIENT_VIEW, table_path
 from forecourt.plans.sqltext import checked_cte, data_lines_cte
 from forecourt.session import job, unique_name, work_dir
 from forecourt.sources.feeds import data_lines, first_landings, read_line_table
+from forecourt.sources.keyed import scan_keyed_table
 
 KEY = "client_id"
 STORE_COLUMNS = [KEY, *CLIENT_FIELDS]
@@ -43,7 +44,7 @@ INGEST_OUTCOMES = ["header", "redelivered", "short", "stored"]
 
 def client_store(spark: SparkSession, base: str) -> DataFrame:
     """The keyed client table as stored: an integer key and seven text fields."""
-    return spark.read.parquet(table_path(base, "client_store")).select(*STORE_COLUMNS)
+    return scan_keyed_table(spark, table_path(base, "client_store")).select(*STORE_COLUMNS)
 
 
 def client_lines(spark: SparkSession, base: str) -> DataFrame:
