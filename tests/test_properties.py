@@ -64,3 +64,22 @@ def test_every_line_gets_exactly_one_outcome(spark, records):
     ids = [r["marketing_id"] for r in accepted]
     assert len(ids) == len(set(ids))
     assert all(18 <= r["age"] <= 74 and r["sexe"] in ("F", "M") for r in accepted)
+
+
+LINE = st.text(alphabet="ab ,?\r\t.", max_size=20)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(LINE, min_size=1, max_size=30))
+def test_splitting_matches_plain_string_split(spark, lines):
+    from forecourt.functions import drop_trailing_cr, split_fields
+
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = df.select(
+        split_fields(drop_trailing_cr("line")).alias("keep"),
+        split_fields(drop_trailing_cr("line"), drop_empty=True).alias("drop"),
+    ).collect()
+    for line, row in zip(lines, got):
+        text = line[:-1] if line.endswith("\r") else line
+        assert row["keep"] == text.split(",")
+        assert row["drop"] == [f for f in text.split(",") if f != ""]
