@@ -131,7 +131,20 @@ def replace_table_rows(
     return path
 
 
+def bucket_count(spark: SparkSession, name: str) -> int | None:
+    """The number of buckets ``name`` is declared with, or None."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(F.col("col_name") == "Num Buckets").collect()
+    return int(rows[0]["data_type"]) if rows else None
+
+
 def _write_bucketed(spark: SparkSession, name: str, rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    if bucket_count(spark, name) != buckets:
+        # Rows read from a table bucketed the same way arrive one bucket per task;
+        # otherwise hash them into the buckets first, so each bucket is one file
+        # rather than one file per task and bucket.
+        rows = rows.repartition(buckets, key)
     staging = f"{name.split('.')[-1]}_staging_{uuid.uuid4().hex[:8]}"
     if "." in name:
         staging = f"{name.rsplit('.', 1)[0]}.{staging}"
