@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import lines, mixing, ngram_join, packing, toxicity, warc
+from forecourt.llm import embeddings, lines, mixing, ngram_join, packing, substrings, toxicity, warc
 from forecourt.session import work_dir
 
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
@@ -56,3 +56,15 @@ def drop_common_lines(spark: SparkSession, base: str) -> DataFrame:
         F.col("n_dropped").cast("long").alias("n_dropped"),
         F.sha2("kept_text", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return embeddings.near_duplicate_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
+
+
+def drop_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Remove words that lie in a run of 20 words which started earlier in the table."""
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    cut = substrings.drop_repeats(docs)
+    return cut.select(F.col("row.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
