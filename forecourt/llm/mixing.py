@@ -92,7 +92,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: float = 3.0,
     edges = inside.where("before <= extra AND extra < before + size").select(
         "source", F.col("draw").alias("edge"), F.floor((F.col("extra") - F.col("before")) / F.col("rows")).alias("edge_part")
     )
-    plan = _same_source(totals, edges, "left")
+    # Written, so that its size is known: one row per source, which joins without moving texts.
+    _same_source(totals, edges, "left").write.parquet(f"{staged}-plan")
+    plan = spark.read.parquet(f"{staged}-plan")
 
     rows = docs.select(F.struct("*").alias("row"), docs[source].alias("source"), draw.alias("draw"), word_count(docs[text]).alias("size"))
     found = _same_source(rows, plan)
