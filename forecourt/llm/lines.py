@@ -64,16 +64,16 @@ class LineRuns:
         the given columns, so that no column name can clash. Lines are matched per
         distinct text; a text that loses nothing stays as it is (null becomes empty).
         """
-        rows = docs.select(F.struct("*").alias("row"), docs[text].alias("body"))
-        rows = rows.withColumn("body_key", F.xxhash64("body"))
-        keys = F.array_distinct(F.transform(split_lines(F.col("body")), line_key))
+        rows = docs.select(F.struct("*").alias("row"), F.xxhash64(docs[text]).alias("body_key"))
+        body = F.col(f"row.{text}")
+        keys = F.array_distinct(F.transform(split_lines(body), line_key))
         held = rows.select("body_key", F.explode(keys).alias("key")).where("key IS NOT NULL")
         bad = (
             held.join(self.frequent(min_docs), "key", "left_semi")
             .groupBy("body_key")
             .agg(F.collect_set("key").alias("bad"))
         )
-        lines = split_lines(F.col("body"))
+        lines = split_lines(body)
         kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("bad", line_key(x)), F.lit(False)))
         return (
             rows.join(bad, "body_key", "left")

@@ -50,19 +50,20 @@ def set_id(found: np.ndarray) -> int:
 
 def _prefixes(docs: DataFrame, seen, words: int, percent: int) -> DataFrame:
     """Per document: its set's id and size, and the prefix n-grams that may occur elsewhere."""
-    schema = "id long, set long, n long, prefix array<struct<gram:long,part:int,pos:int>>"
+    schema = "id long, set long, n long, own long, prefix array<struct<gram:long,part:int,pos:int>>"
     entry = pa.struct([("gram", pa.int64()), ("part", pa.int32()), ("pos", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table: Occurrences = seen.value
         for batch in batches:
-            sets, sizes, offsets, parts = [], [], [0], []
+            sets, sizes, owned, offsets, parts = [], [], [], [0], []
             for found in gram_sets(batch.column(1), words):
                 n = len(found)
                 sets.append(set_id(found))
                 sizes.append(n)
                 may, length = table.may_repeat(found), n - -(-percent * n // 100) + 1 if n else 0
                 unique = n - int(may.sum())
+                owned.append(unique)
                 if unique < length:
                     found = found[may]
                     count = table.count(found)
@@ -74,7 +75,7 @@ def _prefixes(docs: DataFrame, seen, words: int, percent: int) -> DataFrame:
             values = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, entry, strict=True)], fields=list(entry))
             prefix = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), prefix], names=["id", "set", "n", "prefix"]
+                [batch.column(0), *(pa.array(c, pa.int64()) for c in (sets, sizes, owned)), prefix], names=["id", "set", "n", "own", "prefix"]
             )
 
     return docs.mapInArrow(run, schema)
@@ -86,8 +87,11 @@ def set_part(identity: int, count: np.ndarray) -> np.ndarray:
 
 
 def _may_link(a: str, b: str, percent: int) -> str:
-    """Size and positional filter: even if all that follows were shared, is it enough?"""
-    shared = f"least({a}.pos, {b}.pos) + least({a}.n - {a}.pos, {b}.n - {b}.pos)"
+    """Size and positional filter: if all were shared that can be, would it be enough?
+
+    N-grams that occur once come first in the order and can't be shared.
+    """
+    shared = f"least({a}.pos - {a}.own, {b}.pos - {b}.own) + least({a}.n - {a}.pos, {b}.n - {b}.pos)"
     return f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND {100 + percent} * ({shared}) >= {percent} * ({a}.n + {b}.n)"
 
 
@@ -149,12 +153,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     own = found.where("n > 0").groupBy("set").agg(F.min("id").alias("first"))
     joined = (
         found.where("size(prefix) > 0")
-        .select("set", "n", F.explode("prefix").alias("p"))
-        .select(F.col("p.gram").alias("gram"), F.col("p.part").alias("part"), "set", "n", F.col("p.pos").alias("pos"))
+        .select("set", "n", "own", F.explode("prefix").alias("p"))
+        .select(F.col("p.gram").alias("gram"), F.col("p.part").alias("part"), "set", "n", "own", F.col("p.pos").alias("pos"))
         .distinct()
     )
     group = Window.partitionBy("gram", "part").orderBy("pos", "set")
-    centre = F.first(F.struct("set", "n", "pos")).over(group)
+    centre = F.first(F.struct("set", "n", "own", "pos")).over(group)
     live = stored(joined.withColumn("centre", centre), "joined")
 
     # First each set with the centre it shares most n-grams with.

@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.sketch import Occurrences, occurrences
-from forecourt.llm.words import grams, word_hashes
+from forecourt.llm.words import grams, run_hashes, word_hashes
 from forecourt.session import work_dir
 
 WINDOW, ANCHOR_WORDS, PLACE_BITS = 20, 8, 20
 #: Words of segments aimed at for a shard.
 SHARD_WORDS = 400_000
-SEGMENTS = "anchor long, segment long, words binary, doc long, start long"
+SEGMENTS = "anchor long, segment long, doc long, start long, windows long, again boolean"
 
 
 def _lowest(x: np.ndarray, width: int) -> np.ndarray:
@@ -42,21 +42,49 @@ def _lowest(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - rest], x[rest:]) if rest else x
 
 
-def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each segment's anchor and first window, and the anchors of all places that are one.
-
-    The last bits of a hash give way to its place, so that a run of words that is an anchor
-    again within its own segment shows up as often.
-    """
-    if len(words) < window:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    runs = grams(words, ANCHOR_WORDS)
-    low = np.uint64((1 << PLACE_BITS) - 1)
-    lowest = _lowest((runs & ~low) | (np.arange(len(runs), dtype=np.uint64) & low), window - ANCHOR_WORDS + 1)
-    places = lowest[np.concatenate(([True], lowest[1:] != lowest[:-1]))] & ~low
-    lowest &= ~low
-    starts = np.concatenate(([0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1))
-    return lowest[starts], starts, places
+class Segments:
+    """The segments of a chunk's texts: anchors, first words, numbers of windows and texts."""
+
+    def __init__(self, words: np.ndarray, at: np.ndarray, window: int):
+        self.words, self.window = words, window
+        self.anchors = self.places = np.empty(0, np.uint64)
+        self.starts = self.windows = self.texts = np.empty(0, np.int64)
+        self.again = np.empty(0, bool)  # the anchor comes more than once
+        if len(words) < window:
+            return
+        runs = grams(words, ANCHOR_WORDS)
+        # The last bits of a hash give way to its place, so that a run of words that is an
+        # anchor again within its own segment shows up as often.
+        low = np.uint64((1 << PLACE_BITS) - 1)
+        lowest = _lowest((runs & ~low) | (np.arange(len(runs), dtype=np.uint64) & low), window - ANCHOR_WORDS + 1)
+        text = np.repeat(np.arange(len(at) - 1), np.diff(at))
+        whole = text[: len(lowest)] == text[window - 1 :]  # windows within one text
+        fresh = np.append(True, ~whole[:-1])
+        places = np.flatnonzero(whole & (fresh | np.append(True, lowest[1:] != lowest[:-1])))
+        self.places = lowest[places] & ~low
+        lowest &= ~low
+        self.starts = np.flatnonzero(whole & (fresh | np.append(True, lowest[1:] != lowest[:-1])))
+        stops = np.flatnonzero(~np.append(whole, False))  # the first window after each that isn't whole
+        ends = np.minimum(np.append(self.starts[1:], len(whole)), stops[np.searchsorted(stops, self.starts)])
+        self.anchors, self.windows, self.texts = lowest[self.starts], ends - self.starts, text[self.starts]
+        self.again = np.searchsorted(places, ends) - np.searchsorted(places, self.starts) > 1
+
+    def keep(self, chosen: np.ndarray) -> None:
+        for name in ("anchors", "starts", "windows", "texts", "again"):
+            setattr(self, name, getattr(self, name)[chosen])
+
+    def names(self) -> np.ndarray:
+        """A hash of each segment's words."""
+        return run_hashes(self.words, self.starts, self.starts + self.windows + self.window - 1)
+
+    def contents(self) -> pa.Array:
+        """Each segment's words as 32-bit hashes."""
+        lengths = self.windows + self.window - 1
+        before = np.cumsum(lengths) - lengths
+        index = np.repeat(self.starts - before, lengths) + np.arange(lengths.sum())
+        data = (self.words[index] >> np.uint64(32)).astype(np.uint32)
+        offsets = np.append(before, lengths.sum()).astype(np.int64) * 4
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
 
 
 class WaveletMatrix:
@@ -129,28 +157,22 @@ def window_rows(text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return at, low
 
 
-def _segments(docs: DataFrame, anchors, window: int) -> DataFrame:
-    """Segments of documents ``(id, text)`` whose anchors may occur elsewhere."""
-    schema = pa.schema([("anchor", pa.int64()), ("segment", pa.int64()), ("words", pa.binary()), ("doc", pa.int64()), ("start", pa.int64())])
+def _segments(docs: DataFrame, chosen, window: int, contents: bool) -> DataFrame:
+    """Segments of documents ``(id, text)`` whose anchors are in a sketch, with their words if asked."""
+    names = ["anchor", "segment", "doc", "start", "windows", "again"] + ["words"] * contents
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: Occurrences = anchors.value
+        table: Occurrences = chosen.value
         for batch in batches:
-            ids = batch.column(0).to_pylist()
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, hashes, at in word_hashes(batch.column(1)):
-                out = []
-                for k, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-                    words = hashes[a:b]
-                    found, starts, _ = _anchors(words, window)
-                    ends = np.append(starts[1:], len(words) - window + 1)
-                    for j in np.flatnonzero(table.may_repeat(found)) if len(found) else ():
-                        part = words[starts[j] : ends[j] + window - 1]
-                        name = int(grams(np.append(part, np.uint64(len(part))), len(part) + 1)[0].astype(np.int64))
-                        out.append((int(found[j].astype(np.int64)), name, part.tobytes(), ids[first + k], int(starts[j])))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
+                found = Segments(hashes, at, window)
+                found.keep(table.may_repeat(found.anchors))
+                columns = [found.anchors.view(np.int64), found.names().view(np.int64), ids[first + found.texts], found.starts - at[found.texts], found.windows]
+                arrays = [*(pa.array(c, pa.int64()) for c in columns), pa.array(found.again)] + [found.contents()] * contents
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    return docs.mapInArrow(run, SEGMENTS)
+    return docs.mapInArrow(run, SEGMENTS + ", words binary" * contents)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,48 +184,53 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, key: str = "doc_id",
     root = work_dir(spark, "substrings")
     rows = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
 
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{root}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{root}/{name}")
+
     def all_anchors(texts: pa.Array) -> Iterator[np.ndarray]:
         for _, hashes, at in word_hashes(texts):
-            yield np.concatenate([np.empty(0, np.uint64), *(_anchors(hashes[a:b], window)[2] for a, b in zip(at[:-1], at[1:], strict=True))])
+            yield Segments(hashes, at, window).places
 
     anchors = spark.sparkContext.broadcast(occurrences(rows.select("text"), all_anchors))
-    _segments(rows, anchors, window).write.parquet(f"{root}/segments")
-    segments = spark.read.parquet(f"{root}/segments")
-
-    # A segment that repeats as a whole is indexed once, at its first place.
-    places = F.struct("doc", "start")
-    distinct = segments.groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start", "words")).alias("first"), F.count("*").alias("n"))
-    distinct = distinct.select("anchor", "segment", "n", "first.*")
-    distinct.write.parquet(f"{root}/distinct")
-    distinct = spark.read.parquet(f"{root}/distinct")
-    total = distinct.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
+    segments = stored(_segments(rows, anchors, window, False), "segments")
+
+    # A segment that repeats as a whole goes, except at its first place.
+    place = F.struct("doc", "start")
+    distinct = stored(segments.groupBy("anchor", "segment").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("windows").alias("windows"), F.max("again").alias("again")), "distinct")
+    repeats = segments.join(distinct.where("n > 1").select("anchor", "segment", "first"), ["anchor", "segment"]).where(place != F.col("first"))
+    copies = repeats.select(F.col("doc").alias("id"), "start", (F.col("start") + F.col("windows")).alias("stop"))
+
+    # Only anchors with differing segments, or one that holds its anchor twice, need an index.
+    mixed = distinct.groupBy("anchor").agg(F.min("segment").alias("a"), F.max("segment").alias("b"), F.max("again").alias("again"))
+    mixed = mixed.where((F.col("a") != F.col("b")) | F.col("again"))
+    marked = spark.sparkContext.broadcast(occurrences(mixed.select("anchor"), lambda x: iter([np.repeat(x.to_numpy().view(np.uint64), 2)])))
+    indexed = _segments(rows, marked, window, True).groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start", "words")).alias("first"))
+    indexed = stored(indexed.select("anchor", "first.*"), "indexed")
+    total = indexed.agg(F.sum(F.octet_length("words") / 4)).first()[0] or 0
     shards = int(total // SHARD_WORDS) + 1
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["doc", "start"])
-        pieces = [np.frombuffer(w, np.uint64) for w in part["words"]]
+        pieces = [np.frombuffer(w, np.uint32) for w in part["words"]]
         lengths = np.array([len(p) for p in pieces])
         _, symbols = np.unique(np.concatenate(pieces), return_inverse=True)
-        begins = np.concatenate(([0], np.cumsum(lengths + 1)[:-1]))
-        text = np.zeros(int((lengths + 1).sum()), np.int64)
-        text[np.arange(lengths.sum()) + np.repeat(np.arange(len(pieces)), lengths)] = symbols + 1
-        at, row = window_rows(text, window)
-        # Rows are in table order, so the first place of a row range is its earliest.
+        begins = np.cumsum(lengths + 1) - lengths - 1
+        joined = np.zeros(int((lengths + 1).sum()), np.int64)
+        joined[np.arange(lengths.sum()) + np.repeat(np.arange(len(pieces)), lengths)] = symbols + 1
+        at, row = window_rows(joined, window)
+        # Places are in table order, so the first one of a row range is its earliest.
         _, earliest = np.unique(row, return_index=True)
-        later = np.ones(len(at), bool)
-        later[earliest] = False
-        piece = np.searchsorted(begins, at, side="right") - 1
-        out = pd.DataFrame({"k": piece, "w": at - begins[piece]})[later]
-        runs = out.groupby([out["k"], (out["w"].diff().ne(1) | out["k"].diff().ne(0)).cumsum()])["w"].agg(["min", "max"]).reset_index(level=0)
-        own = part.iloc[runs["k"]]
-        return pd.DataFrame({"id": own["doc"].to_numpy(), "start": own["start"].to_numpy() + runs["min"].to_numpy(), "stop": own["start"].to_numpy() + runs["max"].to_numpy() + 1})
-
-    intervals = "id long, start long, stop long"
+        later = np.delete(at, earliest)
+        piece = np.searchsorted(begins, later, side="right") - 1
+        cut = np.flatnonzero(np.diff(later, prepend=-2) != 1)  # runs of windows; a separator lies between pieces
+        own, width = part.iloc[piece[cut]], np.diff(cut, append=len(later))
+        start = own["start"].to_numpy() + (later - begins[piece])[cut]
+        return pd.DataFrame({"id": own["doc"].to_numpy(), "start": start, "stop": start + width})
+
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
-    first = distinct.withColumn("shard", shard).groupBy("shard").applyInPandas(search, intervals)
-    repeats = segments.join(distinct.where("n > 1").select("segment", "anchor", places.alias("first")), ["anchor", "segment"])
-    copies = repeats.where(places != F.col("first")).select(F.col("doc").alias("id"), "start", (F.col("start") + F.octet_length("words") / 8 - window + 1).cast("long").alias("stop"))
-    return first.union(copies)
+    found = indexed.withColumn("shard", shard).groupBy("shard").applyInPandas(search, "id long, start long, stop long")
+    return found.union(copies)
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,7 +242,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", tex
     """
     found = repeated_windows(docs, window, key, text)
     cuts = found.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
-    rows = docs.select(F.struct("*").alias("row"), docs[key].cast("long").alias("id"), docs[text].alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), docs[key].cast("long").alias("id"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
@@ -232,4 +259,4 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", tex
             out.append((len(words), len(words) - len(keep), b" ".join([words[k] for k in keep]).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
 
-    return rows.join(cuts, "id", "left").select("row", cut("text", "cuts.start", "cuts.stop").alias("out")).select("row", "out.*")
+    return rows.join(cuts, "id", "left").select("row", cut(f"row.{text}", "cuts.start", "cuts.stop").alias("out")).select("row", "out.*")

@@ -79,3 +79,11 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         out = out * np.uint64(FACTOR) + hashes[k : k + count]
     return mix(out)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words of any length."""
+    power, inverse = _powers(1 << max(20, len(hashes).bit_length()))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[: len(hashes)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
