@@ -21,8 +21,7 @@ def _with_text(rows: DataFrame, text: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity score stays below the threshold."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train_on(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity.toxicity_score(model, docs["text"]) < toxicity.THRESHOLD)
 
 

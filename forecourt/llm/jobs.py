@@ -21,7 +21,7 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train_on(docs.join(labels, "doc_id").where(~held_out))
+    model = toxicity.train_on(docs, labels.where(~held_out))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

@@ -167,14 +167,20 @@ def train(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     return ToxicityModel(*dictionaries, tuple(float(w) for w in weights))
 
 
-def train_on(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id", sample: int = SAMPLE) -> ToxicityModel:
-    """Train on at most ``sample`` labelled rows, picked by a hash of their key.
+def train_on(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id", sample: int = SAMPLE) -> ToxicityModel:
+    """Train on about ``sample`` labelled documents, picked by a hash of their key.
 
-    Rows without a text or a label are left out.
+    Only keys are read to pick them, so that no other texts move. Rows without a key, a text
+    or a 0/1 label are left out. A repeated key counts once, with its smallest text and its
+    largest label.
     """
-    rows = labelled.where(labelled[text].isNotNull() & labelled[toxic].isin(0, 1))
-    picked = rows.select(F.xxhash64(rows[key]).alias("k"), rows[text].alias("x"), rows[toxic].cast("int").alias("y"))
-    found = picked.orderBy("k", "x").limit(sample).toPandas()
+    known = labels.where(labels[toxic].isin(0, 1)).groupBy(labels[key].alias("k")).agg(F.max(toxic).cast("int").alias("y"))
+    known = known.join(docs.select(docs[key].alias("k")), "k", "left_semi")
+    hashed = F.pmod(F.xxhash64("k"), F.lit(1 << 40))
+    picked = hashed < int(sample * 2**40 / max(1, known.count()))
+    texts = docs.select(docs[key].alias("k"), docs[text].alias("x")).where(picked & F.col("x").isNotNull())
+    found = texts.join(known.where(picked), "k").groupBy("k").agg(F.min("x").alias("x"), F.max("y").alias("y"))
+    found = found.select(hashed.alias("h"), "k", "x", "y").toPandas().sort_values(["h", "k"])
     return train(found["x"].tolist(), found["y"].tolist())
 
 
