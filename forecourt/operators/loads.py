@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from forecourt.functions.text import bind_fields, split_fields
 from forecourt.operators.keys import assign_surrogate_key
 from forecourt.operators.merge import upsert_by_key
-from forecourt.operators.tables import replace_table_rows
+from forecourt.operators.tables import bucket_count, replace_table_rows
 from forecourt.operators.validate import (
     LOAD_CHECKS,
     apply_reject_limit,
@@ -31,8 +31,10 @@ def landed_files(spark: SparkSession, folder: str, column: str = "feed_file") ->
     """Names of the files already landed under ``folder`` (from its partition folders)."""
     try:
         paths = spark.read.text(folder).inputFiles()
-    except AnalysisException:  # nothing landed yet: the folder does not exist
-        return set()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()  # nothing landed yet
     found = set()
     for p in paths:
         # input files are URIs: decode the URI first, then Spark's escaping of the
@@ -43,46 +45,38 @@ def landed_files(spark: SparkSession, folder: str, column: str = "feed_file") ->
     return found
 
 
-#: Lines per landed part file. Files up to this size land as exactly one text file;
-#: a larger file is cut into numbered parts so no single task writes all of it.
-LINES_PER_PART = 1 << 22
-
-
-def land_dataset(
-    spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file", lines_per_part: int = LINES_PER_PART
-) -> DataFrame:
+def land_dataset(spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file") -> DataFrame:
     """Write each file's lines as one text file under ``folder`` and read them back.
 
     ``lines`` holds ``column``, ``line_no`` and ``line`` for one delivery per file.
     Each file's rows are sorted by line number and written as one text file in a
-    folder named after the file (``column=<name>/part=000000``), each line followed by a
-    line feed, so a CRLF file keeps its bytes. A file over ``lines_per_part`` lines
-    is written as several numbered parts by as many tasks. Files already present in
-    ``folder`` are never written again. Returns the folder's lines, numbered per
-    file across its parts.
+    folder named after the file (``column=<name>``), each line followed by a line feed,
+    so a CRLF file keeps its bytes and a scan that skips headers skips one line per
+    file. Files already present in ``folder`` are never written again. Returns the
+    folder's lines, numbered per file.
     """
-    write_landed_files(spark, lines, folder, column, lines_per_part)
-    return scan_lines(spark, folder, per=[column], parts=["part"]).select(column, "line_no", "line")
+    write_landed_files(spark, lines, folder, column)
+    return scan_lines(spark, folder).select(column, "line_no", "line")
 
 
-def write_landed_files(
-    spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file", lines_per_part: int = LINES_PER_PART
-) -> None:
-    """The write half of :func:`land_dataset`: one text file per file and part, in line order."""
+def write_landed_files(spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file") -> None:
+    """The write half of :func:`land_dataset`: one text file per file, in line order.
+
+    One file is written by one task, whatever its size; its rows are sorted with spill.
+    """
     done = landed_files(spark, folder, column)
     todo = lines
     if done:
         landed = spark.createDataFrame([(d,) for d in sorted(done)], StructType([StructField(column, StringType())]))
-        todo = lines.join(F.broadcast(landed), column, "left_anti")
-    # zero-padded, so parts sort the same as text or as numbers
-    part = F.format_string("%06d", F.floor((F.col("line_no") - F.lit(1)) / F.lit(lines_per_part)).cast("int"))
+        todo = lines.join(landed, column, "left_anti")
     (
-        todo.select(column, "line_no", "line", part.alias("part"))
-        .repartition(column, "part")
-        .sortWithinPartitions(column, "part", "line_no")
-        .select(column, "part", "line")
+        todo.select(column, "line_no", "line")
+        .repartition(column)
+        .sortWithinPartitions(column, "line_no")
+        .select(column, "line")
         .write.mode("append")
-        .partitionBy(column, "part")
+        .option("maxRecordsPerFile", 0)
+        .partitionBy(column)
         .text(folder)
     )
 
@@ -176,19 +170,22 @@ def keyed_schema(key: str, columns: list[str]) -> StructType:
     return StructType([StructField(key, LongType(), False)] + [StructField(c, StringType(), True) for c in columns])
 
 
-#: Buckets of a keyed table. Merges join the table to the changes on the key; a
-#: table bucketed on the key is not shuffled for it. Size it so one bucket file
-#: stays around a few hundred MB at the table's expected size.
-KEYED_BUCKETS = 64
+def keyed_buckets(spark: SparkSession, table: str) -> int:
+    """The buckets ``table`` was created with; for a new one, the session's shuffle partitions.
+
+    Merges join the table to the changes on the key; a table bucketed on the key is not
+    shuffled for it. Create it with as many buckets as its expected size needs tasks.
+    """
+    return bucket_count(spark, table) or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def ensure_keyed_table(
-    spark: SparkSession, table: str, key: str, columns: list[str], root: str, buckets: int = KEYED_BUCKETS
+    spark: SparkSession, table: str, key: str, columns: list[str], root: str, buckets: int | None = None
 ) -> None:
     """Create the keyed table (integer key, text fields, bucketed on the key) if absent."""
     if not spark.catalog.tableExists(table):
         empty = spark.createDataFrame([], keyed_schema(key, columns))
-        replace_table_rows(spark, table, empty, f"{root.rstrip('/')}/data", bucket_by=(key, buckets))
+        replace_table_rows(spark, table, empty, f"{root.rstrip('/')}/data", bucket_by=(key, buckets or keyed_buckets(spark, table)))
 
 
 def number_lines(
@@ -212,7 +209,7 @@ def upsert_table(
     columns: list[str],
     root: str,
     carry: list[str] | None = None,
-    buckets: int = KEYED_BUCKETS,
+    buckets: int | None = None,
 ) -> str:
     """Replace rows of ``table`` by key with ``changes`` (one row per key), staged.
 
@@ -220,6 +217,7 @@ def upsert_table(
     without shuffling it.
     """
     merged = upsert_by_key(spark.table(table), changes, key, columns, carry=carry)
+    buckets = buckets or keyed_buckets(spark, table)
     return replace_table_rows(spark, table, merged, f"{root.rstrip('/')}/data", bucket_by=(key, buckets))
 
 

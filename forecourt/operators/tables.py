@@ -54,8 +54,8 @@ def create_table(
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table or view if it exists. An external table's files are kept."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"DROP VIEW IF EXISTS {_quote(name)}")
+        kind = "VIEW" if spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY") else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {_quote(name)}")
 
 
 def describe_table(spark: SparkSession, name: str, extended: bool = False) -> DataFrame:

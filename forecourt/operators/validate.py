@@ -162,20 +162,21 @@ def coerce_and_check(
         f"substring_index(`_outcome`, '{_SEP}', 1) AS `reason`",
         f"nullif(substring_index(`_outcome`, '{_SEP}', -1), '') AS `column`",
     )
-    return fence(df)
+    return fence(df, keep)
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Stop filters on ``df``'s columns from being pushed into the projections below.
+def fence(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Stop filters on ``df``'s columns, but for ``keep``, from being pushed into the projections below.
 
     The optimizer pushes a filter below a projection by substituting the projected
     expressions into the condition. For validation outcomes that would evaluate every
     conversion and check inside the filter, nested once per reference, and again
     after it. A one-row ``inline`` generator is a node that a filter on its output
-    cannot cross, so each check runs exactly once per row; filters on the source
-    columns are still pushed into the scan before this point.
+    cannot cross, so each check runs exactly once per row. The ``keep`` columns stay
+    outside it, so filters on them reach the scan.
     """
-    return df.selectExpr("inline(array(struct(*)))")
+    checked = ", ".join(_q(c) for c in df.columns if c not in keep)
+    return df.selectExpr(*[_q(k) for k in keep], f"inline(array(struct({checked})))")
 
 
 def check_primary_key(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import has_plate_form
-from forecourt.operators.joins import broadcast_if_small
 from forecourt.operators.loads import validate_lines
 from forecourt.plans.catalogue import (
     TYPED_CATALOGUE_CTE,
@@ -38,7 +37,7 @@ def catalogue_match_keys(spark: SparkSession, base: str) -> DataFrame:
     """
     cat = typed_catalogue(catalogue_rows(spark, base)).where(F.col("catalogue_id").isNotNull())
     keys = cat.groupBy(*VEHICLE_MATCH).agg(F.min(F.col("catalogue_id").cast("decimal(20,0)")).alias("_min_id"))
-    return broadcast_if_small(keys.select(*VEHICLE_MATCH, F.col("_min_id").cast("string").alias("catalogue_id")))
+    return keys.select(*VEHICLE_MATCH, F.col("_min_id").cast("string").alias("catalogue_id"))
 
 
 @job

@@ -17,7 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import broadcast_if_small
 from forecourt.operators.loads import validate_lines
 from forecourt.plans.analytics import client_vehicle_pairs
 from forecourt.plans.clients import client_store, typed_clients
@@ -88,7 +87,7 @@ def recommend_models_for_prospects(spark: SparkSession, base: str) -> DataFrame:
     checked = validate_lines(prospect_data_lines(spark, base), MARKETING)
     prospects = checked.where(F.col("reason").isNull()).select("marketing_id", *NUMERIC, *CATEGORICAL)
     scored = model.score(prospects)
-    models = broadcast_if_small(top_model_per_class(train))
+    models = top_model_per_class(train)
     return scored.join(models, "predicted_class", "left").select(
         "marketing_id",
         F.col("predicted_class").alias("recommended_longueur"),

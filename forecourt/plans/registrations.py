@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from forecourt.functions.text import bind_fields, drop_trailing_cr, empty_as_null, split_fields
+from forecourt.functions.text import bind_fields, empty_as_null, split_fields
 from forecourt.operators.keys import assign_surrogate_key
 from forecourt.operators.loads import FEED_ORDER, land_dataset
 from forecourt.operators.summaries import count_rows, preview, reconcile_counts
@@ -22,7 +22,7 @@ from forecourt.functions.numbers import number_check
 from forecourt.plans.schemas import REGISTRATION_FIELDS, REGISTRATION_VIEW, table_path
 from forecourt.plans.sqltext import bound_cte, checked_cte, data_lines_cte, number_fails, number_value
 from forecourt.session import job, work_dir
-from forecourt.sources.feeds import data_line_keys, data_lines, earliest_delivery, first_landings, skip_header
+from forecourt.sources.feeds import data_line_keys, data_lines, earliest_delivery, first_landings
 
 #: The landed line table's fixed schema.
 LINE_SCHEMA = StructType(
@@ -113,24 +113,8 @@ def registration_layer_counts(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def preview_registrations(spark: SparkSession, base: str, n: int = 9) -> DataFrame:
-    """Any nine typed registrations, without typing the whole table.
-
-    Only each file's first landing is aggregated over the whole table (two
-    columns); the lines are then typed as they are read and the scan stops after a
-    few dozen valid rows, among which copies of a line are collapsed. Only if those
-    hold fewer than nine distinct lines does it fall back to the full view.
-    """
-    lines = registration_lines(spark, base)
-    firsts = first_landings(lines).withColumnRenamed("feed_file", "_first_file")
-    cond = (F.col("feed_file") == F.col("_first_file")) & (F.col("landed_at") == F.col("first_landed_at"))
-    earliest = lines.join(firsts, cond).select("feed_file", "line_no", "first_landed_at", "line")
-    split = skip_header(earliest, 1).select(*KEEP, split_fields(drop_trailing_cr("line")).alias("_fields"))
-    raw = split.select(*KEEP, *bind_fields("_fields", REGISTRATION_FIELDS))
-    valid = checked_registrations(raw).where(F.col("reason").isNull()).select(*OUT)
-    sample = preview(valid, 8 * n).dropDuplicates(["feed_file", "line_no"]).limit(n)
-    if sample.count() >= n:
-        return sample
-    return preview(typed_registrations(lines).select(*OUT), n)
+    """Any nine typed registrations."""
+    return preview(typed_registrations(registration_lines(spark, base)).select(*OUT), n)
 
 
 @job

@@ -43,13 +43,15 @@ def earliest_delivery(lines: DataFrame) -> DataFrame:
     Columns: ``feed_file``, ``line_no``, ``first_landed_at`` and ``line`` (as landed,
     trailing CR kept). Later deliveries are left out and copies collapse to one row;
     copies are equal in every column, so a hash ``distinct`` removes them without a
-    sort.
+    sort. Rows are dealt by file and line number first: dealt by file alone, as a join
+    may leave them, one large file would be one task.
     """
     firsts = first_landings(lines).withColumnRenamed("feed_file", "_first_file")
     cond = (F.col("feed_file") == F.col("_first_file")) & (F.col("landed_at") == F.col("first_landed_at"))
     return (
         lines.join(firsts, cond, "inner")
         .select("feed_file", "line_no", "first_landed_at", "line")
+        .repartition("feed_file", "line_no")
         .distinct()
     )
 

@@ -53,8 +53,10 @@ class BatchStore:
                 .parquet(f"{self.root}/commits")
             )
             log.limit(1).collect()
-        except AnalysisException:  # no commit yet: the folder does not exist
-            return []
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # no commit yet
         if before is not None:
             log = log.where(F.col("batch_id") < F.lit(before))
         chosen = log.groupBy("batch_id").agg(F.min(F.struct("attempt", "last_id", "rows")).alias("c"))

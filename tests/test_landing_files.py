@@ -6,10 +6,11 @@ import random
 from datetime import datetime, timedelta
 
 import pandas as pd
+from pyspark.sql.types import StructType
 
 from forecourt.operators.loads import land_dataset
 from forecourt.operators.ranking import count_later_and_earlier
-from forecourt.sources.delimited import file_manifest, scan_lines
+from forecourt.sources.delimited import file_manifest, scan_delimited, scan_lines
 
 
 def test_land_and_read_back_keeps_bytes_and_order(spark, scratch):
@@ -33,16 +34,19 @@ def test_land_and_read_back_keeps_bytes_and_order(spark, scratch):
     assert sizes == {5, 2}
 
 
-def test_large_files_land_in_ordered_parts(spark, scratch):
-    rows = [("in/big.csv", i, f"line {i}") for i in range(1, 12)] + [("in/small.csv", 1, "only")]
-    df = spark.createDataFrame(rows, "feed_file string, line_no long, line string")
-    folder = f"{scratch}/parts"
-    back = land_dataset(spark, df, folder, lines_per_part=3)
-    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
-    import glob
+def test_header_scan_of_landed_files_keeps_every_data_line(spark, scratch):
+    rows = [(f, i, "a,b" if i == 1 else f"{i},x") for f in ("in/one.csv", "in/two.csv") for i in range(1, 12)]
+    df = spark.createDataFrame(rows, "feed_file string, line_no long, line string").repartition(5)
+    land_dataset(spark, df, f"{scratch}/headers")
+    got = scan_delimited(spark, f"{scratch}/headers", StructType.fromDDL("a string, b string"), header=True)
+    assert sorted(int(r["a"]) for r in got.collect()) == sorted(2 * list(range(2, 12)))
+
 
-    assert len(glob.glob(f"{folder}/feed_file=in%2Fbig.csv/part=*/*.txt")) == 4
-    assert len(glob.glob(f"{folder}/feed_file=in%2Fsmall.csv/part=*/*.txt")) == 1
+def test_lines_of_another_encoding(spark, scratch):
+    with open(f"{scratch}/latin.txt", "wb") as f:
+        f.write("Citroën\nété\n".encode("latin-1"))
+    got = scan_lines(spark, f"{scratch}/latin.txt", encoding="ISO-8859-1")
+    assert [r["line"] for r in got.orderBy("line_no").collect()] == ["Citroën", "été"]
 
 
 def test_scan_lines_numbers_lines_across_splits(spark, scratch):

@@ -52,3 +52,9 @@ def test_merges_do_not_shuffle_a_bucketed_keyed_table(spark, data_dir):
     table_side, changes_side = plan.split("SortMergeJoin")[1].split("+- Sort", 1)
     assert "FileScan parquet" in table_side and "Exchange" not in table_side
     assert "Exchange hashpartitioning(k" in changes_side and ", 8)" in changes_side
+
+
+def test_filters_on_typed_views_reach_the_scan(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    plan = _plan(clients.clients_typed_view(spark, base).where("client_id = 7"))
+    assert "EqualTo(client_id,7)" in plan
