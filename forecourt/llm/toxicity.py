@@ -180,7 +180,7 @@ def train_on(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str
     picked = hashed < int(sample * 2**40 / max(1, known.count()))
     texts = docs.select(docs[key].alias("k"), docs[text].alias("x")).where(picked & F.col("x").isNotNull())
     found = texts.join(known.where(picked), "k").groupBy("k").agg(F.min("x").alias("x"), F.max("y").alias("y"))
-    found = found.select(hashed.alias("h"), "k", "x", "y").toPandas().sort_values(["h", "k"])
+    found = found.select(F.xxhash64("k").alias("h"), "x", "y").toPandas().sort_values(["h", "x"])
     return train(found["x"].tolist(), found["y"].tolist())
 
 
