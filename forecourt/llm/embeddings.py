@@ -141,6 +141,8 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
                 n[a[at : at + 512]] += (x[a[at : at + 512]] @ x[b].T >= least) @ weight[b]
         return pd.DataFrame({"id": part["id"], "n": n})
 
+    # Dealt by block pair: rows that lie together by component would all stay in one task.
+    dealt = dealt.repartition("component", "low", "high")
     found = dealt.groupBy("component", "low", "high").applyInPandas(count, "id long, n long")
     return found.groupBy("id").agg(F.sum("n").alias("n"))
 
