@@ -4,8 +4,11 @@ Each tree splits all vectors at a random direction's median, again and again; ve
 to a split go to both sides, so close pairs are rarely torn apart, and hardly ever in every
 tree. The upper splits are fitted on a bounded sample and deal all vectors into leaves of
 a size that a task can hold; below, a leaf's own vectors are split until few are left to
-compare. Links of all trees are united into components. A vector's links are then counted
-exactly within its component, block against block, without listing them.
+compare. Every split can tear a pair apart, so deeper tables get more trees. Links of all
+trees are united into components. A set of query vectors is then compared with all vectors,
+and trees are added until the components hold nearly all links of these queries. Last, a
+vector's links are counted exactly within its component, block against block, without
+listing them.
 
 Equal vectors are one vector with a weight throughout.
 """
@@ -26,6 +29,8 @@ TREES, SPILL = 8, 0.05
 #: Vectors used to fit upper splits, aimed at for a task, and compared at once.
 SAMPLE, TASK_ROWS, LEAF_ROWS = 20_000, 20_000, 256
 BLOCK_ROWS = 4096
+#: Query vectors compared with all vectors, at least, and the share of their links to be found.
+QUERIES, RECALL = 2048, 0.99
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -87,7 +92,8 @@ def near_links(vectors: DataFrame, least: float, trees: int = TREES, seed: int =
     """Links ``(a, b)`` that connect the vectors ``(id, vector)`` found to be close.
 
     Not every close pair is listed: a leaf gives each of its vectors one link to another of
-    its group. Vectors of different lengths never link.
+    its group. Vectors of different lengths never link. Each split above and below the
+    leaves that tasks get adds a tree there.
     """
     spark = vectors.sparkSession
     stats = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count")).limit(1).collect()
@@ -95,6 +101,7 @@ def near_links(vectors: DataFrame, least: float, trees: int = TREES, seed: int =
         return spark.createDataFrame([], "a long, b long")
     width, count = stats[0]
     depth = max(0, int(np.ceil(np.log2(max(1, count / TASK_ROWS)))))
+    trees += depth
     forest = [None] * trees
     if depth:
         sample = vectors.where(F.size("vector") == width).orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
@@ -112,7 +119,9 @@ def near_links(vectors: DataFrame, least: float, trees: int = TREES, seed: int =
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("id")
         rng = np.random.default_rng(seed + int(part["tree"].iloc[0]))
-        found = np.unique(np.concatenate([*_leaf_links(_matrix(part["vector"]), np.arange(len(part)), least, rng)]), axis=0)
+        x, rows = _matrix(part["vector"]), np.arange(len(part))
+        levels = int(np.ceil(np.log2(max(1, len(part) / LEAF_ROWS))))
+        found = np.unique(np.concatenate([links for _ in range(1 + levels) for links in _leaf_links(x, rows, least, rng)]), axis=0)
         ids = part["id"].to_numpy()
         return pd.DataFrame({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
@@ -120,6 +129,51 @@ def near_links(vectors: DataFrame, least: float, trees: int = TREES, seed: int =
     return dealt.groupBy("tree", "leaf", "width").applyInPandas(compare, "a long, b long")
 
 
+def _share_found(members: DataFrame, least: float) -> float:
+    """The mean share of a query vector's links that lie within its component.
+
+    ``members`` are ``(id, vector, component)``. Queries without links don't count.
+    """
+    step = max(1, members.count() // QUERIES)
+    queries = members.where(F.pmod(F.xxhash64("id"), F.lit(step)) == 0).toPandas()
+    sides = {size: (part.index.to_numpy(), _matrix(part["vector"]), part["component"].to_numpy()) for size, part in queries.groupby(queries["vector"].map(len))}
+    sent = members.sparkSession.sparkContext.broadcast(sides)
+    total = len(queries)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, held = np.zeros(total, np.int64), np.zeros(total, np.int64)
+        for batch in batches:
+            for size, part in batch.groupby(batch["vector"].map(len)):
+                if size not in sent.value:
+                    continue
+                index, y, own = sent.value[size]
+                x, component = _matrix(part["vector"]), part["component"].to_numpy()
+                for at in range(0, len(x), 1024):
+                    # Just above the bound, so that rounding can't make a link that no leaf sees.
+                    close = x[at : at + 1024] @ y.T >= least + 1e-9
+                    n[index] += close.sum(axis=0)
+                    held[index] += (close & (component[at : at + 1024, None] == own)).sum(axis=0)
+        found = np.flatnonzero(n)
+        yield pd.DataFrame({"query": found, "n": n[found], "held": held[found]})
+
+    counts = members.mapInPandas(count, "query long, n long, held long").groupBy("query").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+    # Every query is close to itself.
+    share = counts.where("n > 1").agg(F.avg((F.col("held") - 1) / (F.col("n") - 1))).first()[0]
+    return 1.0 if share is None else share
+
+
+def near_groups(vectors: DataFrame, least: float) -> DataFrame:
+    """``(id, component)`` of the vectors ``(id, vector)`` that link with others."""
+    links, trees, seed = near_links(vectors, least), TREES, 11
+    while True:
+        groups = connected_components(links)
+        members = vectors.join(groups, "id", "left").select("id", "vector", F.coalesce("component", "id").alias("component"))
+        if _share_found(members, least) >= RECALL:
+            return groups
+        trees, seed = 2 * trees, seed + 1000 * trees
+        links = near_links(vectors, least, trees, seed).union(groups)
+
+
 def _count_links(members: DataFrame, least: float) -> DataFrame:
     """``(id, n)``: the weight of all vectors of the component that are close to each."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
@@ -163,7 +217,7 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9, key: str = "vec
     usable.groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("weight")).write.parquet(f"{root}/vectors")
     vectors = spark.read.parquet(f"{root}/vectors")
 
-    groups = connected_components(near_links(vectors, least))
+    groups = near_groups(vectors, least)
     members = vectors.join(groups, "id")
     counts = _count_links(members, least)
     known = vectors.join(groups, "id", "left").join(counts, "id", "left")

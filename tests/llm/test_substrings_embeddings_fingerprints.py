@@ -74,6 +74,22 @@ def test_vectors(spark, monkeypatch):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_pairs_in_a_crowded_direction(spark, monkeypatch):
+    """Pairs that nothing else connects, among vectors that all point much the same way."""
+    monkeypatch.setattr(embeddings, "TASK_ROWS", 1500)
+    rng = np.random.default_rng(4)
+    n, width = 6000, 64
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    common, own, other = unit(rng.standard_normal(width)), *unit(rng.standard_normal((2, n, width)))
+    x = np.concatenate([common * 0.7**0.5 + part * 0.3**0.5 for part in (own, unit(0.72 * own + 0.69 * other))]).astype("f4")
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = np.array([r.n_links for r in embeddings.near_duplicate_vectors(table).orderBy("vec_id").collect()])
+    y = unit(x.astype("f8"))
+    links = (y @ y.T >= 0.9).sum(axis=1) - 1
+    assert (links > 0).mean() > 0.5
+    assert (found <= links).all() and found.sum() >= 0.98 * links.sum()
+
+
 def test_fingerprints_follow_shared_text(spark):
     rng = random.Random(5)
     a, b = sentence(rng, 600), sentence(rng, 600)
