@@ -10,6 +10,10 @@ sorted as deep as a window, in a wavelet matrix of packed bits with rank counts.
 search takes the segments' words from last to first and finds, for each place, the rows of
 the index that match a whole window: its matching statistic has reached the threshold. The
 first place of each row range in table order stays, all others are reported as intervals.
+
+Where many documents go on differently after a shared passage, one anchor can have more
+segments than a shard should hold. The windows of such an anchor become segments of their
+own: two of them are equal or share no window, so counting them takes the place of an index.
 """
 
 from __future__ import annotations
@@ -73,6 +77,14 @@ class Segments:
         for name in ("anchors", "starts", "windows", "texts", "again"):
             setattr(self, name, getattr(self, name)[chosen])
 
+    def split(self) -> None:
+        """Make every window a segment."""
+        before = np.cumsum(self.windows) - self.windows
+        index = np.repeat(np.arange(len(self.windows)), self.windows)
+        self.keep(index)
+        self.starts = self.starts + np.arange(len(index)) - before[index]
+        self.windows = np.ones(len(index), np.int64)
+
     def names(self) -> np.ndarray:
         """A hash of each segment's words."""
         return run_hashes(self.words, self.starts, self.starts + self.windows + self.window - 1)
@@ -157,8 +169,11 @@ def window_rows(text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return at, low
 
 
-def _segments(docs: DataFrame, chosen, window: int, contents: bool) -> DataFrame:
-    """Segments of documents ``(id, text)`` whose anchors are in a sketch, with their words if asked."""
+def _segments(docs: DataFrame, chosen, window: int, contents: bool, without=None) -> DataFrame:
+    """Segments of documents ``(id, text)`` whose anchors are in a sketch, with their words if asked.
+
+    The sketch can't tell all anchors apart, so those to leave out are named.
+    """
     names = ["anchor", "segment", "doc", "start", "windows", "again"] + ["words"] * contents
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,6 +183,8 @@ def _segments(docs: DataFrame, chosen, window: int, contents: bool) -> DataFrame
             for first, hashes, at in word_hashes(batch.column(1)):
                 found = Segments(hashes, at, window)
                 found.keep(table.may_repeat(found.anchors))
+                if without is not None:
+                    found.keep(~np.isin(found.anchors.view(np.int64), without.value))
                 columns = [found.anchors.view(np.int64), found.names().view(np.int64), ids[first + found.texts], found.starts - at[found.texts], found.windows]
                 arrays = [*(pa.array(c, pa.int64()) for c in columns), pa.array(found.again)] + [found.contents()] * contents
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
@@ -175,6 +192,22 @@ def _segments(docs: DataFrame, chosen, window: int, contents: bool) -> DataFrame
     return docs.mapInArrow(run, SEGMENTS + ", words binary" * contents)
 
 
+def _single_windows(docs: DataFrame, anchors, window: int) -> DataFrame:
+    """``(segment, doc, start)`` of every window of documents ``(id, text)`` that has one of the anchors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for first, hashes, at in word_hashes(batch.column(1)):
+                found = Segments(hashes, at, window)
+                found.keep(np.isin(found.anchors.view(np.int64), anchors.value))
+                found.split()
+                columns = [found.names().view(np.int64), ids[first + found.texts], found.starts - at[found.texts]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["segment", "doc", "start"])
+
+    return docs.mapInArrow(run, "segment long, doc long, start long")
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Intervals ``(id, start, stop)`` of windows, by number, whose words started earlier.
 
@@ -202,10 +235,22 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, key: str = "doc_id",
     copies = repeats.select(F.col("doc").alias("id"), "start", (F.col("start") + F.col("windows")).alias("stop"))
 
     # Only anchors with differing segments, or one that holds its anchor twice, need an index.
-    mixed = distinct.groupBy("anchor").agg(F.min("segment").alias("a"), F.max("segment").alias("b"), F.max("again").alias("again"))
-    mixed = mixed.where((F.col("a") != F.col("b")) | F.col("again"))
+    size = F.sum(F.col("windows") + window - 1).alias("words")
+    mixed = distinct.groupBy("anchor").agg(F.min("segment").alias("a"), F.max("segment").alias("b"), F.max("again").alias("again"), size)
+    mixed = stored(mixed.where((F.col("a") != F.col("b")) | F.col("again")).select("anchor", "words"), "mixed")
+
+    # At most one anchor for every SHARD_WORDS words of the table.
+    large = mixed.where(F.col("words") > SHARD_WORDS).select("anchor").collect()
+    crowded = spark.sparkContext.broadcast(np.array([r.anchor for r in large], np.int64))
+    if large:
+        singles = stored(_single_windows(rows, crowded, window), "singles")
+        firsts = singles.groupBy("segment").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+        later = singles.join(firsts, "segment").where(place != F.col("first"))
+        copies = copies.union(later.select(F.col("doc").alias("id"), "start", (F.col("start") + 1).alias("stop")))
+
+    mixed = mixed.where(F.col("words") <= SHARD_WORDS)
     marked = spark.sparkContext.broadcast(occurrences(mixed.select("anchor"), lambda x: iter([np.repeat(x.to_numpy().view(np.uint64), 2)])))
-    indexed = _segments(rows, marked, window, True).groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start", "words")).alias("first"))
+    indexed = _segments(rows, marked, window, True, crowded).groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start", "words")).alias("first"))
     indexed = stored(indexed.select("anchor", "first.*"), "indexed")
     total = indexed.agg(F.sum(F.octet_length("words") / 4)).first()[0] or 0
     shards = int(total // SHARD_WORDS) + 1

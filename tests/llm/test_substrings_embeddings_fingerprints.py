@@ -40,6 +40,20 @@ def test_repeats_of_tables(spark, data_dir, folder):
     assert removed(docs) == kept_words([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
 
 
+def test_a_passage_that_many_documents_continue(spark, scratch, monkeypatch):
+    """No anchor brings more words to an index than a shard should hold."""
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 2000)
+    monkeypatch.setattr(substrings, "work_dir", lambda *_: f"{scratch}/work")
+    rng = random.Random(8)
+    passage, ends = sentence(rng, 40), [sentence(rng, 15) for _ in range(20)]
+    texts = [f"{sentence(rng, 10)} {passage} {rng.choice(ends) if k % 3 == 0 else ''} {sentence(rng, 25)}" for k in range(300)]
+    rows = [*enumerate(texts), (300, "again " * 5000)]
+    assert removed(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)) == kept_words(rows)
+    indexed = spark.read.parquet(f"{scratch}/work/indexed")
+    sizes = indexed.selectExpr("anchor", "octet_length(words) / 4 AS n").groupBy("anchor").sum("n").collect()
+    assert sizes and max(r[1] for r in sizes) <= 2000
+
+
 def test_index_rows_tell_windows_apart():
     rng = np.random.default_rng(1)
     text = rng.integers(0, 4, 5000)
