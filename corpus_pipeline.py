@@ -31,9 +31,18 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near duplicates, by ``doc_id``.
+
+    Ids can be missing or repeated, so each row gets a number of its own, stored to stay the same.
+    """
+    path = f"{work_dir(spark, 'numbered')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = ngram_join.near_duplicates(rows, key="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("first"))
+    later = groups.join(first, "component_id").where("_row <> first").select("_row")
+    return rows.join(later, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
