@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import embeddings, lines, mixing, ngram_join, packing, substrings, toxicity, warc
+from forecourt.llm import credentials, embeddings, lines, mixing, ngram_join, packing, substrings, toxicity, warc
 from forecourt.session import work_dir
 
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
@@ -68,3 +68,16 @@ def drop_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     cut = substrings.drop_repeats(docs)
     return cut.select(F.col("row.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def scan_for_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """The secrets in every document: those of known form counted and digested, and all of them listed."""
+    found = credentials.find_secrets(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("spans", lambda s: s["kind"] != "guess")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in ("assign", "access", "hex")],
+        F.sha2(credentials.describe(known), 256).alias("base_sha256"),
+        credentials.describe(F.col("spans")).alias("spans"),
+    )
