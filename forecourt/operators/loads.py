@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlparse
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -20,65 +17,22 @@ from forecourt.operators.validate import (
     coerce_and_check,
 )
 from forecourt.session import ensure_checkpointing
-from forecourt.sources.delimited import scan_lines
+from forecourt.sources.landed import read_landed_lines, write_landed_files
 from forecourt.spec import LoadResult, TableSpec
 
 #: Order of lines across a feed: the file's first landing, its path, then line number.
 FEED_ORDER = ["first_landed_at", "feed_file", "line_no"]
 
 
-def landed_files(spark: SparkSession, folder: str, column: str = "feed_file") -> set[str]:
-    """Names of the files already landed under ``folder`` (from its partition folders)."""
-    try:
-        paths = spark.read.text(folder).inputFiles()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return set()  # nothing landed yet
-    found = set()
-    for p in paths:
-        # input files are URIs: decode the URI first, then Spark's escaping of the
-        # partition value in the folder name
-        for part in unquote(urlparse(p).path).split("/"):
-            if part.startswith(f"{column}="):
-                found.add(unquote(part[len(column) + 1 :]))
-    return found
-
-
-def land_dataset(spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file") -> DataFrame:
-    """Write each file's lines as one text file under ``folder`` and read them back.
-
-    ``lines`` holds ``column``, ``line_no`` and ``line`` for one delivery per file.
-    Each file's rows are sorted by line number and written as one text file in a
-    folder named after the file (``column=<name>``), each line followed by a line feed,
-    so a CRLF file keeps its bytes and a scan that skips headers skips one line per
-    file. Files already present in ``folder`` are never written again. Returns the
-    folder's lines, numbered per file.
-    """
-    write_landed_files(spark, lines, folder, column)
-    return scan_lines(spark, folder).select(column, "line_no", "line")
-
-
-def write_landed_files(spark: SparkSession, lines: DataFrame, folder: str, column: str = "feed_file") -> None:
-    """The write half of :func:`land_dataset`: one text file per file, in line order.
+def land_dataset(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Write each file's lines as one text file of its name under ``folder`` and read them back.
 
-    One file is written by one task, whatever its size; its rows are sorted with spill.
+    ``lines`` holds ``feed_file``, ``line_no`` and ``line`` for one delivery per file. Each line is
+    followed by a line feed, so a CRLF file keeps its bytes. Files already present in
+    ``folder`` are never written again.
     """
-    done = landed_files(spark, folder, column)
-    todo = lines
-    if done:
-        landed = spark.createDataFrame([(d,) for d in sorted(done)], StructType([StructField(column, StringType())]))
-        todo = lines.join(landed, column, "left_anti")
-    (
-        todo.select(column, "line_no", "line")
-        .repartition(column)
-        .sortWithinPartitions(column, "line_no")
-        .select(column, "line")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy(column)
-        .text(folder)
-    )
+    write_landed_files(spark, lines, folder)
+    return read_landed_lines(spark, folder)
 
 
 def bind_spec(lines: DataFrame, spec: TableSpec, keep: list[str], sep: str = ",") -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from forecourt.operators.loads import write_landed_files
 from forecourt.operators.merge import latest_per_key
 from forecourt.operators.summaries import count_rows, reconcile_counts
 from forecourt.operators.tables import create_table, drop_table, replace_table_rows
@@ -21,6 +20,7 @@ from forecourt.plans.sqltext import checked_cte
 from forecourt.session import job, unique_name, work_dir
 from forecourt.sources.delimited import scan_delimited
 from forecourt.sources.feeds import skip_header
+from forecourt.sources.landed import write_landed_files
 
 RAW_COLUMNS = ["catalogue_id", *CATALOGUE_FIELDS, "src_file", "line_no"]
 TYPED_COLUMNS = ["catalogue_id", *CATALOGUE_FIELDS]
@@ -158,7 +158,7 @@ def drop_catalogue_table(spark: SparkSession, base: str) -> DataFrame:
     drop_table(spark, name)
     drop_table(spark, name)  # dropping an absent table is not an error
     exists = spark.catalog.tableExists(name)
-    again = scan_delimited(spark, folder, RAW_FILE_SCHEMA, header=True)
+    again = scan_delimited(spark, folder, RAW_FILE_SCHEMA, header=True, nested=True)
     return count_rows(again).select(F.lit(exists).alias("table_exists"), F.col("n").alias("rows_in_files"))
 
 

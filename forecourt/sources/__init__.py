@@ -1,6 +1,6 @@
 """Readers: landed line tables, delimited and text folders, keyed tables."""
 
-from forecourt.sources.delimited import file_manifest, scan_delimited, scan_lines
+from forecourt.sources.delimited import scan_delimited, scan_lines
 from forecourt.sources.feeds import (
     LINE_COLUMNS,
     data_lines,
@@ -11,18 +11,29 @@ from forecourt.sources.feeds import (
     skip_header,
 )
 from forecourt.sources.keyed import scan_keyed_table, scan_table
+from forecourt.sources.landed import (
+    declare_landed_lines,
+    file_manifest,
+    landed_files,
+    read_landed_lines,
+    write_landed_files,
+)
 
 __all__ = [
     "LINE_COLUMNS",
     "data_lines",
+    "declare_landed_lines",
     "deliveries",
     "earliest_delivery",
     "file_manifest",
     "first_landings",
+    "landed_files",
+    "read_landed_lines",
     "read_line_table",
     "scan_delimited",
     "scan_keyed_table",
     "scan_lines",
     "scan_table",
     "skip_header",
+    "write_landed_files",
 ]

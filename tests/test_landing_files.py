@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql.types import StructType
 
 from forecourt.operators.loads import land_dataset
 from forecourt.operators.ranking import count_later_and_earlier
-from forecourt.sources.delimited import file_manifest, scan_delimited, scan_lines
+from forecourt.session import unique_name
+from forecourt.sources.delimited import scan_delimited, scan_lines
+from forecourt.sources.landed import declare_landed_lines, file_manifest, landed_files
 
 
 def test_land_and_read_back_keeps_bytes_and_order(spark, scratch):
@@ -30,15 +34,47 @@ def test_land_and_read_back_keeps_bytes_and_order(spark, scratch):
     # landing again never writes a file twice
     again = land_dataset(spark, df, folder)
     assert again.count() == len(rows)
-    sizes = {r["lines"] for r in file_manifest(spark, folder).collect()}
-    assert sizes == {5, 2}
+    with open(f"{folder}/in/a.csv", "rb") as f:
+        assert f.read() == b"h1,h2\r\n1,x\r\n\r\n\n2,y\r\n"
+    assert sorted(os.listdir(folder)) == ["in"] and sorted(f for f in os.listdir(f"{folder}/in") if f[0] != ".") == ["a.csv", "b.csv"]
+
+
+def test_manifest_lists_empty_files(spark, scratch):
+    names = ["in/é 1+2%.csv", "in/deep/b.csv"]
+    df = spark.createDataFrame([(n, 1, "h") for n in names], "feed_file string, line_no long, line string")
+    land_dataset(spark, df, scratch)
+    open(f"{scratch}/in/empty.csv", "w").close()
+    assert sorted(tuple(r) for r in file_manifest(spark, scratch).collect()) == sorted([(n, 2, 1) for n in names] + [("in/empty.csv", 0, 0)])
+    assert sorted(r["feed_file"] for r in landed_files(spark, scratch).collect()) == sorted(names)
+    assert landed_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_names_that_readers_skip_are_refused(spark, scratch):
+    for name in ("../up.csv", "in/_hidden.csv", "/root.csv"):
+        df = spark.createDataFrame([(name, 1, "h")], "feed_file string, line_no long, line string")
+        with pytest.raises(ValueError):
+            land_dataset(spark, df, scratch)
+
+
+def test_declared_table_numbers_lines_across_splits(spark, scratch):
+    rows = [(f"in/f{k}.csv", i, f"line {i:05d}" if i % 7 else "") for k in range(3) for i in range(1, 3001)]
+    df = spark.createDataFrame(rows, "feed_file string, line_no long, line string").repartition(5)
+    land_dataset(spark, df, scratch)
+    name = unique_name("lines")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        declare_landed_lines(spark, name, scratch)
+        assert sorted(tuple(r) for r in spark.table(name).collect()) == sorted(rows)
+        assert spark.table(f"{name}_text").count() == len(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_header_scan_of_landed_files_keeps_every_data_line(spark, scratch):
     rows = [(f, i, "a,b" if i == 1 else f"{i},x") for f in ("in/one.csv", "in/two.csv") for i in range(1, 12)]
     df = spark.createDataFrame(rows, "feed_file string, line_no long, line string").repartition(5)
     land_dataset(spark, df, f"{scratch}/headers")
-    got = scan_delimited(spark, f"{scratch}/headers", StructType.fromDDL("a string, b string"), header=True)
+    got = scan_delimited(spark, f"{scratch}/headers", StructType.fromDDL("a string, b string"), header=True, nested=True)
     assert sorted(int(r["a"]) for r in got.collect()) == sorted(2 * list(range(2, 12)))
 
 
