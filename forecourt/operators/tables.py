@@ -75,18 +75,43 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
-def _undeclare(spark: SparkSession, name: str) -> None:
-    """Remove a table's definition so it can be declared again over a new version.
+def _declare(spark: SparkSession, name: str, definition: str) -> None:
+    """Declare ``name`` by ``definition``, the part of CREATE TABLE after the name.
 
-    Only external tables are undeclared: dropping one keeps all of its files. A
-    managed table is refused, since dropping it would delete its data.
+    An existing table answers until the new one stands: that is declared under another name
+    first, then the two change places. Only external tables and views are replaced, so no
+    file is lost; a managed table is refused, since dropping it would delete its data.
     """
     if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {_quote(name)} {definition}")
         return
     kind = spark.catalog.getTable(name).tableType
     if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
         raise ValueError(f"{name} is a {kind.lower()} table; versions are kept only for external tables")
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    if kind != "EXTERNAL":
+        drop_table(spark, name)
+        spark.sql(f"CREATE TABLE {_quote(name)} {definition}")
+        return
+    run = uuid.uuid4().hex[:8]
+    coming, leaving = f"{name}_coming_{run}", f"{name}_leaving_{run}"
+    spark.sql(f"CREATE TABLE {_quote(coming)} {definition}")
+    try:
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(leaving)}")
+        try:
+            spark.sql(f"ALTER TABLE {_quote(coming)} RENAME TO {_quote(name)}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {_quote(leaving)} RENAME TO {_quote(name)}")
+            raise
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(coming)}")
+        raise
+    spark.sql(f"DROP TABLE {_quote(leaving)}")
+
+
+def _point_to(spark: SparkSession, name: str, location: str) -> None:
+    """Let an external table read another version; its definition stays."""
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {_quote(name)}")
 
 
 def new_version_path(root: str) -> str:
@@ -121,22 +146,25 @@ def replace_table_rows(
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("errorifexists").parquet(path)
     if spark.catalog.tableExists(name) and _same_columns(spark.table(name).schema, rows.schema):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {_quote(name)}")
+        _point_to(spark, name, path)
     else:
-        # A new or changed set of columns: re-declare the (external) table over the
-        # new version; dropping an external table keeps every file.
-        _undeclare(spark, name)
-        create_table(spark, name, rows.schema, location=path)
+        _declare(spark, name, f"({ddl_columns(rows.schema)}) USING parquet LOCATION '{path}'")
     return path
 
 
-def bucket_count(spark: SparkSession, name: str) -> int | None:
-    """The number of buckets ``name`` is declared with, or None."""
+def _bucketing(spark: SparkSession, name: str) -> tuple[str, int] | None:
+    """The key and number of the buckets ``name`` is declared with, or None."""
     if not spark.catalog.tableExists(name):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(F.col("col_name") == "Num Buckets").collect()
-    return int(rows[0]["data_type"]) if rows else None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(F.col("col_name").isin("Num Buckets", "Bucket Columns"))
+    found = {r["col_name"]: r["data_type"] for r in rows.collect()}
+    return (found["Bucket Columns"].strip("[]`"), int(found["Num Buckets"])) if "Num Buckets" in found else None
+
+
+def bucket_count(spark: SparkSession, name: str) -> int | None:
+    """The number of buckets ``name`` is declared with, or None."""
+    found = _bucketing(spark, name)
+    return found[1] if found else None
 
 
 def _write_bucketed(spark: SparkSession, name: str, rows: DataFrame, path: str, key: str, buckets: int) -> None:
@@ -161,12 +189,12 @@ def _write_bucketed(spark: SparkSession, name: str, rows: DataFrame, path: str,
 
 
 def declare_bucketed(spark: SparkSession, name: str, schema: StructType, location: str, key: str, buckets: int) -> None:
-    """(Re)declare ``name`` as an external Parquet table bucketed on ``key``."""
-    _undeclare(spark, name)
-    spark.sql(
-        f"CREATE TABLE {_quote(name)} ({ddl_columns(schema)}) USING parquet "
-        f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
-    )
+    """Let the external Parquet table ``name``, bucketed on ``key``, read ``location``."""
+    if _bucketing(spark, name) == (key, buckets) and _same_columns(spark.table(name).schema, schema):
+        _point_to(spark, name, location)
+        return
+    bucketing = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS"
+    _declare(spark, name, f"({ddl_columns(schema)}) USING parquet {bucketing} LOCATION '{location}'")
 
 
 def _same_columns(a: StructType, b: StructType) -> bool:
@@ -175,6 +203,5 @@ def _same_columns(a: StructType, b: StructType) -> bool:
 
 def declare_external(spark: SparkSession, name: str, location: str, schema: StructType | None = None, fmt: str = "parquet") -> None:
     """Declare ``name`` as an external table over existing files (no copy)."""
-    _undeclare(spark, name)
-    cols = f" ({ddl_columns(schema)})" if schema is not None else ""
-    spark.sql(f"CREATE TABLE {_quote(name)}{cols} USING {fmt} LOCATION '{location}'")
+    cols = f"({ddl_columns(schema)}) " if schema is not None else ""
+    _declare(spark, name, f"{cols}USING {fmt} LOCATION '{location}'")

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import drop_trailing_cr, split_fields
-from forecourt.operators.loads import ingest_keyed, upsert_table
+from forecourt.operators.history import version_history
+from forecourt.operators.loads import ingest_keyed, keyed_buckets, upsert_table
 from forecourt.operators.merge import latest_per_key, merge_summary
 from forecourt.operators.summaries import count_rows, format_rows, lookup_by_key, outcome_table, preview
-from forecourt.operators.tables import declare_external
+from forecourt.operators.tables import declare_external, replace_table_rows
 from forecourt.operators.validate import VIEW_CHECKS, coerce_and_check
 from forecourt.plans.schemas import CLIENT_FIELDS, CLIENT_VIEW, table_path
 from forecourt.plans.sqltext import checked_cte, data_lines_cte
@@ -229,6 +230,36 @@ def upsert_clients_by_arrival(spark: SparkSession, base: str) -> DataFrame:
     return merge_changes(spark, base, BY_ARRIVAL)
 
 
+HISTORY_COLUMNS = [KEY, "version", "valid_from", "valid_to", *CLIENT_FIELDS]
+
+
+def write_client_history(spark: SparkSession, changes: DataFrame, table: str, root: str) -> None:
+    """Bring the history table up to date with ``changes``, creating it if absent.
+
+    ``changes`` has the key, ``changed_at``, ``batch_no`` and the seven fields; rows of a first load
+    have null times. The table keeps each version's batch, which later changes of the same
+    time are compared with. It is replaced only once its new version is written.
+    """
+    known = [KEY, "changed_at", "batch_no", *CLIENT_FIELDS]
+    if spark.catalog.tableExists(table):
+        changes = changes.select(*known).union(spark.table(table).withColumnRenamed("valid_from", "changed_at").select(*known))
+    history = version_history(changes, KEY, "changed_at", ["batch_no"], CLIENT_FIELDS)
+    replace_table_rows(spark, table, history, f"{root.rstrip('/')}/data", bucket_by=(KEY, keyed_buckets(spark, table)))
+
+
+@job
+def client_history(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Every version of each client with its period of validity, stored as ``table`` or under a new name.
+
+    :func:`forecourt.operators.history.as_of` reads the clients as they were at a given time.
+    """
+    first = client_store(spark, base).withColumns({"changed_at": F.lit(None).cast("timestamp_ntz"), "batch_no": F.lit(None).cast("int")})
+    changes = first.unionByName(client_updates(spark, base).select(*STORE_COLUMNS, "changed_at", "batch_no"))
+    name = table or unique_name("client_history")
+    write_client_history(spark, changes, name, work_dir(spark, "client-history"))
+    return spark.table(name).select(*HISTORY_COLUMNS)
+
+
 @job
 def client_merge_counts(spark: SparkSession, base: str) -> DataFrame:
     """Change rows and keys received, inserted, replaced, equal, untouched and total."""
@@ -354,6 +385,15 @@ SELECT {KEY}, {_F}, NULL::TIMESTAMP AS changed_at FROM client_store WHERE {KEY}
 
 UPSERT_CLIENTS_SQL = _upsert_sql("changed_at DESC, batch_no DESC")
 UPSERT_CLIENTS_BY_ARRIVAL_SQL = _upsert_sql("batch_no DESC, changed_at DESC")
+CLIENT_HISTORY_SQL = f"""WITH c AS (
+  SELECT {KEY}, changed_at AS valid_from, batch_no, {_F} FROM client_updates
+  UNION ALL SELECT {KEY}, NULL, NULL, {_F} FROM client_store),
+v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {KEY}, valid_from ORDER BY batch_no DESC,
+      {', '.join(f'{c} DESC NULLS LAST' for c in CLIENT_FIELDS)}) AS _r FROM c) WHERE _r = 1)
+SELECT {KEY}, CAST(row_number() OVER w AS INTEGER) AS version, valid_from, lead(valid_from) OVER w AS valid_to, {_F}
+FROM v WINDOW w AS (PARTITION BY {KEY} ORDER BY valid_from NULLS FIRST)"""
 CLIENT_MERGE_COUNTS_SQL = f"""WITH w AS (
   SELECT * EXCLUDE (_r) FROM (
     SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY changed_at DESC, batch_no DESC,

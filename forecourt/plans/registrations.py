@@ -21,8 +21,9 @@ from forecourt.operators.validate import VIEW_CHECKS, coerce_and_check
 from forecourt.functions.numbers import number_check
 from forecourt.plans.schemas import REGISTRATION_FIELDS, REGISTRATION_VIEW, table_path
 from forecourt.plans.sqltext import bound_cte, checked_cte, data_lines_cte, number_fails, number_value
-from forecourt.session import job, work_dir
+from forecourt.session import job, unique_name, work_dir
 from forecourt.sources.feeds import data_line_keys, data_lines, earliest_delivery, first_landings
+from forecourt.sources.landed import declare_landed_lines, write_landed_files
 
 #: The landed line table's fixed schema.
 LINE_SCHEMA = StructType(
@@ -66,14 +67,26 @@ def typed_registrations(lines: DataFrame) -> DataFrame:
 OUT = ["feed_file", "line_no", *REGISTRATION_FIELDS]
 
 
+def declare_raw_registrations(spark: SparkSession, lines: DataFrame, folder: str, name: str) -> None:
+    """Land the feed's files in ``folder`` and declare the raw table ``name`` over them.
+
+    ``name`` is a view: ten text fields by position of every line but each file's first.
+    ``<name>_lines`` numbers the lines of the external table ``<name>_lines_text``.
+    """
+    write_landed_files(spark, earliest_delivery(lines), folder)
+    declare_landed_lines(spark, f"{name}_lines", folder)
+    fields = ", ".join(f"get(fields, {k}) AS {field}" for k, field in enumerate(REGISTRATION_FIELDS))
+    spark.sql(f"""CREATE OR REPLACE VIEW {name} AS
+SELECT feed_file, line_no, {fields}
+FROM (SELECT feed_file, line_no, split(regexp_replace(line, '\\\\r\\\\z', ''), ',', -1) AS fields FROM {name}_lines WHERE line_no > 1)""")
+
+
 @job
-def registrations_raw_table(spark: SparkSession, base: str) -> DataFrame:
-    """The raw external table over the landed files, registered as ``registrations_raw``."""
-    landing = registration_lines(spark, base)
-    landing.createOrReplaceTempView("registration_landing")
-    raw = raw_registrations(spark.table("registration_landing")).select(*OUT)
-    raw.createOrReplaceTempView("registrations_raw")
-    return raw
+def registrations_raw_table(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """The raw table over the landed files, as ``table`` or under a new name."""
+    name = table or unique_name("registrations_raw")
+    declare_raw_registrations(spark, registration_lines(spark, base), work_dir(spark, "registration-landing"), name)
+    return spark.table(name)
 
 
 @job

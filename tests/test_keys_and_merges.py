@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.keys import assign_surrogate_key
 from forecourt.operators.merge import latest_per_key, merge_summary, upsert_by_key
+from forecourt.operators.tables import replace_table_rows
+from forecourt.session import unique_name, work_dir
 
 
 def _rows(n, files, seed):
@@ -74,3 +77,25 @@ def test_upsert_and_summary(spark):
         "untouched": 1,
         "rows_after": 4,
     }
+
+
+def test_a_failed_replacement_leaves_the_table(spark, monkeypatch):
+    """The old rows answer even if the last step fails, with the same columns and with others."""
+    name, root = unique_name("replaced"), work_dir(spark, "replaced")
+    replace_table_rows(spark, name, spark.createDataFrame([(1, "a")], "k long, v string"), root, bucket_by=("k", 2))
+    run = type(spark).sql
+
+    def failing(self, query, *args, **kwargs):
+        if "SET LOCATION" in query or f"RENAME TO `{name}`" in query and "coming" in query:
+            raise RuntimeError("lost the catalog")
+        return run(self, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", failing)
+    for row, schema in [((2, "b"), "k long, v string"), ((2, "b", 1), "k long, v string, w int")]:
+        with pytest.raises(RuntimeError):
+            replace_table_rows(spark, name, spark.createDataFrame([row], schema), root, bucket_by=("k", 2))
+        assert [tuple(r) for r in spark.table(name).collect()] == [(1, "a")]
+    monkeypatch.undo()
+    for row, schema in [((2, "b"), "k long, v string"), ((3, "c", 1), "k long, v string, w int")]:
+        replace_table_rows(spark, name, spark.createDataFrame([row], schema), root, bucket_by=("k", 2))
+        assert [tuple(r) for r in spark.table(name).collect()] == [row]
