@@ -55,8 +55,9 @@ def validate_lines(
     the key). Keeps ``feed_file``, ``line_no``, ``first_landed_at`` and the raw line.
     With ``materialize`` (True, or a folder to write to) the per-line checks are
     written once as Parquet before the key check, which reads them twice (for each
-    key's first holder, and to flag the others).
+    key's first holder, and to flag the others). Generated columns are no fields of a line.
     """
+    spec = spec.delivered
     keep = ["feed_file", "line_no", "first_landed_at", "line"]
     bound = bind_spec(lines, spec, keep)
     checked = coerce_and_check(bound, spec, LOAD_CHECKS, n_fields="n_fields", keep=keep)
@@ -95,7 +96,8 @@ def truncate_load(
     rows and rejects come from the same rows. Rejects are counted before the target is touched; over
     the limit a :class:`RejectLimitExceeded` names the count and the table keeps its
     rows. Otherwise rejects are written beside them and the accepted rows become the
-    table's new version.
+    table's new version. A generated column numbers them in feed order, so that rejects use
+    up no number.
     """
     ensure_checkpointing(spark)
     run = f"{root.rstrip('/')}/runs/{_run_id()}"
@@ -104,6 +106,9 @@ def truncate_load(
     validated = validate_lines(lines, spec, materialize=f"{run}/checked")
     accepted, rejects, counts = apply_reject_limit(validated, max_errors)
     write_rejects(rejects, f"{run}/rejects")
+    for column in spec.columns:
+        if column.generated:
+            accepted = assign_surrogate_key(accepted, column.name, FEED_ORDER)
     rows = accepted.select(*spec.names)
     replace_table_rows(spark, table, rows, f"{root.rstrip('/')}/data", sort_by=[spec.key] if spec.key else None)
     return LoadResult(

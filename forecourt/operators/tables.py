@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from forecourt.spec import TableSpec
 
@@ -27,12 +27,9 @@ def ddl_columns(schema: StructType) -> str:
 
 
 def spec_schema(spec: TableSpec) -> StructType:
-    """Spark schema of a spec's converted columns (ints for NUMBER(p), else strings)."""
-    from pyspark.sql.types import IntegerType, StringType, StructField
-
-    return StructType(
-        [StructField(c.name, IntegerType() if c.is_number else StringType(), True) for c in spec.columns]
-    )
+    """Spark schema of a spec's converted columns: longs for generated ones, ints for NUMBER(p), else strings."""
+    kinds = {c.name: LongType() if c.generated else IntegerType() if c.is_number else StringType() for c in spec.columns}
+    return StructType([StructField(name, kind, True) for name, kind in kinds.items()])
 
 
 def create_table(

@@ -14,12 +14,13 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from forecourt.operators.loads import FEED_ORDER, truncate_load, validate_lines
 from forecourt.operators.summaries import outcome_table
-from forecourt.operators.tables import create_table, spec_schema
+from forecourt.operators.tables import create_table, new_version_path, spec_schema
 from forecourt.operators.validate import RejectLimitExceeded
-from forecourt.plans.schemas import MARKETING, MARKETING_OUTCOMES, table_path
+from forecourt.plans.schemas import MARKETING, MARKETING_OUTCOMES, MARKETING_WITHOUT_IDS, table_path
 from forecourt.plans.sqltext import bound_cte, checked_cte, data_lines_cte
 from forecourt.session import job, unique_name, work_dir
 from forecourt.sources.feeds import data_lines, read_line_table
+from forecourt.spec import LoadResult, TableSpec
 
 
 def prospect_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -31,11 +32,12 @@ def prospect_data_lines(spark: SparkSession, base: str) -> DataFrame:
     return data_lines(prospect_lines(spark, base))
 
 
-def create_marketing_table(spark: SparkSession, name: str, root: str) -> None:
-    """Declare the (empty) marketing table with its typed columns."""
-    path = f"{root.rstrip('/')}/data/v-initial"
-    spark.createDataFrame([], spec_schema(MARKETING)).write.mode("errorifexists").parquet(path)
-    create_table(spark, name, spec_schema(MARKETING), location=path)
+def create_marketing_table(spark: SparkSession, name: str, root: str, spec: TableSpec = MARKETING) -> None:
+    """Declare the (empty) marketing table with its typed columns, unless it exists."""
+    if not spark.catalog.tableExists(name):
+        path = new_version_path(f"{root.rstrip('/')}/data")
+        spark.createDataFrame([], spec_schema(spec)).write.mode("errorifexists").parquet(path)
+        create_table(spark, name, spec_schema(spec), location=path)
 
 
 def run_marketing_load(spark: SparkSession, base: str, max_errors: int | None = None, name: str | None = None):
@@ -46,6 +48,19 @@ def run_marketing_load(spark: SparkSession, base: str, max_errors: int | None =
     return truncate_load(spark, prospect_data_lines(spark, base), name, MARKETING, root, max_errors=max_errors)
 
 
+def load_prospects_without_ids(
+    spark: SparkSession, lines: DataFrame, name: str | None = None, max_errors: int | None = None
+) -> LoadResult:
+    """Load prospect files of six fields into a marketing table (``name`` or a new one), numbering the prospects.
+
+    ``lines`` is a landed line table. Ids run 1, 2, 3 ... over the accepted lines in feed order.
+    """
+    root = work_dir(spark, "marketing")
+    name = name or unique_name("marketing")
+    create_marketing_table(spark, name, root, MARKETING_WITHOUT_IDS)
+    return truncate_load(spark, data_lines(lines), name, MARKETING_WITHOUT_IDS, root, max_errors=max_errors)
+
+
 @job
 def load_marketing(spark: SparkSession, base: str) -> DataFrame:
     """The marketing table after a truncate-and-load of the prospect feed."""

@@ -6,6 +6,8 @@ text columns keep their value and are bounded by their declared width.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from forecourt.spec import ColumnSpec, TableSpec
 
 #: Registration fields, in file order: plate, brand, model, power, length class,
@@ -96,6 +98,9 @@ MARKETING = TableSpec(
     key="marketing_id",
 )
 
+#: The marketing table for files without ids: the load numbers the prospects.
+MARKETING_WITHOUT_IDS = replace(MARKETING, columns=(ColumnSpec("marketing_id", generated=True), *MARKETING.columns[1:]))
+
 #: Outcomes of a marketing load, in check order.
 MARKETING_OUTCOMES = ["accepted", "arity", "not_null", "type", "width", "range", "domain", "duplicate_key"]
 

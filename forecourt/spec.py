@@ -18,7 +18,8 @@ class ColumnSpec:
     ``precision`` makes it a NUMBER(p) column converted to an int; ``width`` bounds a
     text column's length in characters. ``lo``/``hi`` is an inclusive range on the
     converted value and ``domain`` the allowed texts (case-sensitive). ``label`` is
-    the column's name in the source's own spelling, used in reject reports.
+    the column's name in the source's own spelling, used in reject reports. A ``generated``
+    column is not delivered; the load numbers its accepted rows 1, 2, 3 ... in it.
     """
 
     name: str
@@ -29,6 +30,7 @@ class ColumnSpec:
     hi: int | None = None
     domain: tuple[str, ...] | None = None
     label: str | None = None
+    generated: bool = False
 
     @property
     def is_number(self) -> bool:
@@ -51,6 +53,12 @@ class TableSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
+    @property
+    def delivered(self) -> TableSpec:
+        """The columns that a file brings. A generated key is none of them."""
+        columns = tuple(c for c in self.columns if not c.generated)
+        return TableSpec(self.name, columns, self.key if self.key in [c.name for c in columns] else None)
+
     def column(self, name: str) -> ColumnSpec:
         for c in self.columns:
             if c.name == name:

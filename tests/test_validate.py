@@ -13,6 +13,7 @@ from forecourt.operators.validate import (
     check_primary_key,
     coerce_and_check,
 )
+from forecourt.plans.marketing import load_prospects_without_ids
 from forecourt.plans.schemas import MARKETING
 from forecourt.spec import ColumnSpec, TableSpec
 
@@ -130,3 +131,21 @@ def test_managed_tables_are_never_replaced(spark, scratch):
         replace_table_rows(spark, "managed_marketing_test", spark.createDataFrame([(2,)], "x int"), scratch)
     assert [r[0] for r in spark.table("managed_marketing_test").collect()] == [1]
     spark.sql("DROP TABLE managed_marketing_test")
+
+
+def test_generated_keys_skip_rejects(spark):
+    """Prospects as a dealer supplies them: six fields, no id. Ages over 74 are rejected."""
+    lines = ["21,F,1396,Single,0,FALSE", "80,M,530,Couple,3,FALSE", "35,M,223,Single,0,FALSE", "48,F,401,Single", "26,F,420,Couple,3,TRUE", "26,F,420,Couple,3,TRUE"]
+    rows = [(f, i + 1, line) for f in ("a", "b") for i, line in enumerate(["age,sexe,taux,status,children,second", *lines])]
+    feed = spark.createDataFrame(rows, "feed_file string, line_no long, line string").withColumn("landed_at", F.lit("2020-01-01").cast("timestamp"))
+    result = load_prospects_without_ids(spark, feed)
+    loaded = sorted(tuple(r)[:2] for r in result.accepted.collect())
+    assert loaded == [(1, 21), (2, 35), (3, 26), (4, 26), (5, 21), (6, 35), (7, 26), (8, 26)]
+    assert sorted(r["reason"] for r in result.rejects.collect()) == ["arity", "arity", "range", "range"]
+    assert result.rejects.where("reason = 'range'").first()["raw"] == lines[1]
+    # a second load replaces the rows
+    again = load_prospects_without_ids(spark, feed.where("feed_file = 'a'"), name=result.table)
+    assert again.accepted.count() == 4
+    with pytest.raises(RejectLimitExceeded):
+        load_prospects_without_ids(spark, feed, name=result.table, max_errors=3)
+    assert spark.table(result.table).count() == 4
