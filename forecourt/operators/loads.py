@@ -104,16 +104,34 @@ def truncate_load(
     # Line checks are written once; the key check over them is deterministic, so the
     # counts and both writes below all see the same outcomes.
     validated = validate_lines(lines, spec, materialize=f"{run}/checked")
-    accepted, rejects, counts = apply_reject_limit(validated, max_errors)
-    write_rejects(rejects, f"{run}/rejects")
+    return replace_with_accepted(spark, validated, table, spec, root, f"{run}/rejects", FEED_ORDER, max_errors)
+
+
+def replace_with_accepted(
+    spark: SparkSession,
+    checked: DataFrame,
+    table: str,
+    spec: TableSpec,
+    root: str,
+    rejects_path: str,
+    order: list[str],
+    max_errors: int | None = None,
+) -> LoadResult:
+    """The second half of a load: ``table`` takes the checked rows without a ``reason``.
+
+    ``checked`` also has ``feed_file``, ``line_no`` and the raw ``line``; the others are kept as
+    rejects under ``rejects_path``. ``order`` is the order of the feed.
+    """
+    accepted, rejects, counts = apply_reject_limit(checked, max_errors)
+    write_rejects(rejects, rejects_path, order)
     for column in spec.columns:
         if column.generated:
-            accepted = assign_surrogate_key(accepted, column.name, FEED_ORDER)
+            accepted = assign_surrogate_key(accepted, column.name, order)
     rows = accepted.select(*spec.names)
     replace_table_rows(spark, table, rows, f"{root.rstrip('/')}/data", sort_by=[spec.key] if spec.key else None)
     return LoadResult(
         accepted=spark.table(table),
-        rejects=spark.read.parquet(f"{run}/rejects/table"),
+        rejects=spark.read.parquet(f"{rejects_path}/table"),
         counts=counts,
         table=table,
     )

@@ -7,20 +7,22 @@ may both describe an id; the later file's version is the current one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from forecourt.operators.loads import replace_with_accepted
 from forecourt.operators.merge import latest_per_key
 from forecourt.operators.summaries import count_rows, reconcile_counts
 from forecourt.operators.tables import create_table, drop_table, replace_table_rows
-from forecourt.operators.validate import VIEW_CHECKS, coerce_and_check
-from forecourt.plans.schemas import CATALOGUE_FIELDS, CATALOGUE_VIEW, table_path
+from forecourt.operators.validate import VIEW_CHECKS, check_primary_key, coerce_and_check
+from forecourt.plans.schemas import CATALOGUE, CATALOGUE_FIELDS, CATALOGUE_VIEW, table_path
 from forecourt.plans.sqltext import checked_cte
 from forecourt.session import job, unique_name, work_dir
 from forecourt.sources.delimited import scan_delimited
 from forecourt.sources.feeds import skip_header
 from forecourt.sources.landed import write_landed_files
+from forecourt.spec import LoadResult
 
 RAW_COLUMNS = ["catalogue_id", *CATALOGUE_FIELDS, "src_file", "line_no"]
 TYPED_COLUMNS = ["catalogue_id", *CATALOGUE_FIELDS]
@@ -136,11 +138,36 @@ def catalogue_price_stats(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def run_catalogue_load(spark: SparkSession, rows: DataFrame, max_errors: int | None = None, name: str | None = None) -> LoadResult:
+    """Replace the rows of the constrained catalogue table (``name`` or a new one) with those that pass every check.
+
+    The first valid row in file order keeps its id. Rejects are kept with reason and column;
+    their ``raw`` is the row as a delimited line.
+    """
+    root = work_dir(spark, "catalogue")
+    raw = raw_catalogue(rows)
+    text = raw.select("src_file", "line_no", F.col("catalogue_id").cast("string").alias("catalogue_id"), *CATALOGUE_FIELDS)
+    lines = text.select(F.col("src_file").alias("feed_file"), "line_no", delimited_line(TYPED_COLUMNS).alias("line"), *TYPED_COLUMNS)
+    keep, order = ["feed_file", "line_no", "line"], ["feed_file", "line_no"]
+    coerce_and_check(lines, CATALOGUE, ("not_null", "type", "width"), keep=keep).write.parquet(f"{root}/checked")
+    checked = check_primary_key(spark.read.parquet(f"{root}/checked"), "catalogue_id", order)
+    return replace_with_accepted(spark, checked, name or unique_name("catalogue"), CATALOGUE, root, f"{root}/rejects", order, max_errors)
+
+
+@job
+def load_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """The constrained catalogue table after a load of the catalogue files."""
+    return run_catalogue_load(spark, catalogue_rows(spark, base)).accepted
+
+
+def delimited_line(columns: list[str]) -> Column:
+    """The columns as one delimited line, NULL as empty."""
+    return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+
+
 def catalogue_file_lines(rows: DataFrame) -> DataFrame:
     """The catalogue rows as delimited lines, one file per source file."""
-    fields = [F.coalesce(F.col("catalogue_id").cast("string"), F.lit(""))]
-    fields += [F.coalesce(F.col(c), F.lit("")) for c in CATALOGUE_FIELDS]
-    return rows.select(F.col("src_file").alias("feed_file"), "line_no", F.concat_ws(",", *fields).alias("line"))
+    return rows.select(F.col("src_file").alias("feed_file"), "line_no", delimited_line(TYPED_COLUMNS).alias("line"))
 
 
 #: The raw external catalogue table: an id and nine text fields.
@@ -199,6 +226,17 @@ SELECT layer, n, n - (SELECT count(*) FROM catalogue_raw WHERE line_no <> 1) AS
   UNION ALL SELECT 'raw_table', count(*) FROM catalogue_raw WHERE line_no <> 1
   UNION ALL SELECT 'typed', count(*) FROM cat_typed)"""
 MERGE_CATALOGUE_UPDATES_SQL = f"{TYPED_CATALOGUE_CTE} SELECT {_TYPED}, src_file FROM cat_current"
+_LOAD_CHECKED = checked_cte(
+    "(SELECT src_file, line_no, CAST(catalogue_id AS VARCHAR) AS catalogue_id, " + ", ".join(CATALOGUE_FIELDS) + " FROM catalogue_raw WHERE line_no <> 1)",
+    "load_checked",
+    CATALOGUE,
+    ["src_file", "line_no"],
+    ["not_null", "type", "width"],
+)
+LOAD_CATALOGUE_SQL = f"""WITH {_LOAD_CHECKED}
+SELECT {_TYPED} FROM (
+  SELECT *, row_number() OVER (PARTITION BY catalogue_id ORDER BY src_file, line_no) AS _r FROM load_checked WHERE reason IS NULL)
+WHERE _r = 1"""
 CATALOGUE_CONFLICTS_SQL = f"""SELECT catalogue_id, count(*) AS n_rows,
   count(DISTINCT ({', '.join(CATALOGUE_FIELDS)})) AS n_versions
 FROM catalogue_raw WHERE line_no <> 1 AND catalogue_id IS NOT NULL

@@ -68,6 +68,24 @@ CATALOGUE_VIEW = TableSpec(
     key="catalogue_id",
 )
 
+#: The constrained catalogue table: every column NOT NULL, the id as primary key.
+CATALOGUE = TableSpec(
+    "catalogue",
+    (
+        ColumnSpec("catalogue_id", precision=5, nullable=False),
+        ColumnSpec("marque", width=50, nullable=False),
+        ColumnSpec("nom", width=500, nullable=False),
+        ColumnSpec("puissance", precision=4, nullable=False),
+        ColumnSpec("longueur", width=500, nullable=False),
+        ColumnSpec("nb_places", precision=4, nullable=False),
+        ColumnSpec("nb_portes", precision=4, nullable=False),
+        ColumnSpec("couleur", width=50, nullable=False),
+        ColumnSpec("occasion", width=50, nullable=False),
+        ColumnSpec("prix", precision=8, nullable=False),
+    ),
+    key="catalogue_id",
+)
+
 #: The warehouse view of the keyed client table.
 CLIENT_VIEW = TableSpec(
     "clients",
