@@ -40,9 +40,14 @@ def create_marketing_table(spark: SparkSession, name: str, root: str, spec: Tabl
         create_table(spark, name, spec_schema(spec), location=path)
 
 
-def run_marketing_load(spark: SparkSession, base: str, max_errors: int | None = None, name: str | None = None):
-    """Create a marketing table (``name`` or a new one) and load the prospect feed into it."""
-    root = work_dir(spark, "marketing")
+def run_marketing_load(
+    spark: SparkSession, base: str, max_errors: int | None = None, name: str | None = None, root: str | None = None
+) -> LoadResult:
+    """Create a marketing table (``name`` or a new one) and load the prospect feed into it.
+
+    The table's versions and the rejects of each run are written under ``root``.
+    """
+    root = root or work_dir(spark, "marketing")
     name = name or unique_name("marketing")
     create_marketing_table(spark, name, root)
     return truncate_load(spark, prospect_data_lines(spark, base), name, MARKETING, root, max_errors=max_errors)

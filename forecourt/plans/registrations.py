@@ -53,9 +53,9 @@ def raw_registrations(lines: DataFrame) -> DataFrame:
     return d.select(*KEEP, *bind_fields("_fields", REGISTRATION_FIELDS))
 
 
-def checked_registrations(raw: DataFrame) -> DataFrame:
+def checked_registrations(raw: DataFrame, keep: list[str] = KEEP) -> DataFrame:
     """Raw rows with converted values plus ``reason`` and ``column`` (NULL when valid)."""
-    return coerce_and_check(raw, REGISTRATION_VIEW, VIEW_CHECKS, keep=KEEP)
+    return coerce_and_check(raw, REGISTRATION_VIEW, VIEW_CHECKS, keep=keep)
 
 
 def typed_registrations(lines: DataFrame) -> DataFrame:
