@@ -18,10 +18,10 @@ import argparse
 import sys
 
 from forecourt import streaming
-from forecourt.plans import analytics, catalogue, clients, landing, marketing, recommend, registrations, warehouse
+from forecourt.plans import analytics, catalogue, clients, landing, marketing, quality, recommend, registrations, segments, warehouse
 from forecourt.session import builder
 
-MODULES = [registrations, catalogue, clients, marketing, landing, analytics, recommend, warehouse]
+MODULES = [registrations, catalogue, clients, marketing, landing, analytics, quality, recommend, segments, warehouse]
 
 STREAMS = {
     "client-ingest": (streaming.start_client_ingest, streaming.client_ingest_table, "lines"),

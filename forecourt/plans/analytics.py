@@ -27,6 +27,7 @@ from forecourt.plans.registrations import (
 )
 from forecourt.plans.schemas import MARKETING, VEHICLE_MATCH
 from forecourt.session import job
+from forecourt.sources.feeds import first_landings
 
 
 def catalogue_match_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -69,6 +70,48 @@ def unsold_catalogue_entries(spark: SparkSession, base: str) -> DataFrame:
     return current.join(sold, VEHICLE_MATCH, "left_anti").select("catalogue_id", *VEHICLE_MATCH)
 
 
+@job
+def catalogue_gaps_by_feed_file(spark: SparkSession, base: str) -> DataFrame:
+    """Per landed file, the share of its typed registrations that match no catalogue entry.
+
+    Registrations are counted per file and vehicle before they meet the catalogue.
+    """
+    lines = registration_lines(spark, base)
+    vehicles = typed_registrations(lines).groupBy("feed_file", *VEHICLE_MATCH).agg(F.count(F.lit(1)).alias("_k"))
+    matched = vehicles.join(catalogue_match_keys(spark, base), VEHICLE_MATCH, "left")
+    per_file = matched.groupBy("feed_file").agg(
+        F.sum("_k").alias("n"), F.sum(F.when(F.col("catalogue_id").isNull(), F.col("_k")).otherwise(0)).alias("n_unmatched")
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n", "n_unmatched")]
+    files = first_landings(lines).select("feed_file").join(per_file, "feed_file", "left").select("feed_file", *counts)
+    return files.withColumn("share", F.try_divide("n_unmatched", "n").cast("double"))
+
+
+@job
+def client_plate_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per plate, its typed registrations in landing order and the clients that claim it."""
+    entry = F.struct(F.col("first_landed_at").alias("landed_at"), "feed_file", "line_no", "marque", "nom", "occasion", "prix")
+    regs = _plated(typed_registrations(registration_lines(spark, base))).groupBy("immatriculation")
+    clients = _plated(typed_clients(client_store(spark, base))).groupBy("immatriculation")
+    sold = regs.agg(F.sort_array(F.collect_list(entry)).alias("registrations"))
+    claimed = clients.agg(F.sort_array(F.collect_list("client_id")).alias("client_ids"))
+    both = sold.join(claimed, "immatriculation", "full_outer")
+    empty = lambda c: F.coalesce(c, F.array().cast(both.schema[c].dataType)).alias(c)
+    return both.select("immatriculation", empty("registrations"), empty("client_ids"))
+
+
+#: What a prospect and a client with the same profile share.
+PROFILE = ["age", "sexe", "taux", "situation_familiale", "nb_enfants_a_charge", "deuxieme_voiture"]
+
+
+@job
+def prospect_client_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted prospects whose profile equals that of a typed client, with the number of such clients."""
+    prospects = validate_lines(prospect_data_lines(spark, base), MARKETING).where(F.col("reason").isNull())
+    profiles = typed_clients(client_store(spark, base)).groupBy(*PROFILE).agg(F.count(F.lit(1)).cast("bigint").alias("n_clients"))
+    return prospects.select("marketing_id", *PROFILE).join(profiles, PROFILE).select("marketing_id", "n_clients")
+
+
 def client_vehicle_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Typed clients joined to typed registrations on the exact plate.
 
@@ -249,3 +292,24 @@ FROM cat_checked
 UNION ALL SELECT 'registrations', count(*), count(*) FILTER (WHERE reason IS NULL), count(*) FILTER (WHERE reason IS NOT NULL)
 FROM reg_checked"""
 )
+_MATCHED = " AND ".join(f"k.{c} = r.{c}" for c in VEHICLE_MATCH)
+CATALOGUE_GAPS_BY_FEED_FILE_SQL = f"""{LINKED_CTE},
+found AS (
+  SELECT feed_file, EXISTS (SELECT 1 FROM cat_typed k WHERE k.catalogue_id IS NOT NULL AND {_MATCHED}) AS known FROM reg_typed r)
+SELECT f.feed_file, count(known) AS n, count(*) FILTER (WHERE NOT known) AS n_unmatched,
+       CASE WHEN count(known) > 0 THEN (count(*) FILTER (WHERE NOT known))::DOUBLE / count(known) END AS share
+FROM (SELECT DISTINCT feed_file FROM registration_lines) f LEFT JOIN found USING (feed_file) GROUP BY f.feed_file"""
+CLIENT_PLATE_HISTORY_SQL = f"""{LINKED_CTE},
+sold AS (
+  SELECT immatriculation, list((first_landed_at, feed_file, line_no, marque, nom, occasion, prix)
+    ORDER BY first_landed_at, feed_file, line_no) AS registrations
+  FROM reg_typed WHERE immatriculation IS NOT NULL GROUP BY immatriculation),
+claimed AS (
+  SELECT immatriculation, list(client_id ORDER BY client_id) AS client_ids
+  FROM cli_typed WHERE immatriculation IS NOT NULL GROUP BY immatriculation)
+SELECT immatriculation, coalesce(registrations, []) AS registrations, coalesce(client_ids, []) AS client_ids
+FROM sold FULL JOIN claimed USING (immatriculation)"""
+PROSPECT_CLIENT_OVERLAP_SQL = f"""{CHECKED_PROSPECTS_CTE}, {TYPED_CLIENTS_CTE.removeprefix("WITH ")}
+SELECT marketing_id, count(*) AS n_clients
+FROM mkt_checked p JOIN cli_typed c ON {" AND ".join(f"p.{c} = c.{c}" for c in PROFILE)}
+WHERE p.reason IS NULL GROUP BY marketing_id"""

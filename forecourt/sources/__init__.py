@@ -12,6 +12,7 @@ from forecourt.sources.feeds import (
 )
 from forecourt.sources.keyed import scan_keyed_table, scan_table
 from forecourt.sources.landed import (
+    convert_files,
     declare_landed_lines,
     file_manifest,
     landed_files,
@@ -21,6 +22,7 @@ from forecourt.sources.landed import (
 
 __all__ = [
     "LINE_COLUMNS",
+    "convert_files",
     "data_lines",
     "declare_landed_lines",
     "deliveries",

@@ -14,7 +14,7 @@ from forecourt.operators.loads import land_dataset
 from forecourt.operators.ranking import count_later_and_earlier
 from forecourt.session import unique_name
 from forecourt.sources.delimited import scan_delimited, scan_lines
-from forecourt.sources.landed import declare_landed_lines, file_manifest, landed_files
+from forecourt.sources.landed import convert_files, declare_landed_lines, file_manifest, landed_files
 
 
 def test_land_and_read_back_keeps_bytes_and_order(spark, scratch):
@@ -49,6 +49,19 @@ def test_manifest_lists_empty_files(spark, scratch):
     assert landed_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_files_converted_to_utf8(spark, scratch):
+    os.makedirs(f"{scratch}/old/in")
+    text = "nom;ville\r\nCitroën;Nîmes\r\n\n÷ é\n"
+    for name in ("a", "b"):
+        with open(f"{scratch}/old/in/{name}.csv", "wb") as f:
+            f.write((name + text).encode("latin-1"))
+    rows = convert_files(spark, f"{scratch}/old", f"{scratch}/new", "ISO-8859-1")
+    assert {r["line"] for r in rows.where("line_no = 2").collect()} == {"Citroën;Nîmes\r"}
+    for name in ("a", "b"):
+        with open(f"{scratch}/new/in/{name}.csv", "rb") as f:
+            assert f.read().decode() == name + text
+
+
 def test_names_that_readers_skip_are_refused(spark, scratch):
     for name in ("../up.csv", "in/_hidden.csv", "/root.csv"):
         df = spark.createDataFrame([(name, 1, "h")], "feed_file string, line_no long, line string")
