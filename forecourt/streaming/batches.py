@@ -10,16 +10,29 @@ deleted, and a crash between writing and committing leaves only an unread folder
 Layout under ``root``: ``<output>/b<n>-<attempt>/`` for each output and
 ``commits/b<n>-<attempt>/`` with one record per committed attempt. The commit log
 has one small row per micro-batch, so reading it is cheap.
+
+Outputs that later batches read again can be compacted: once enough runs of one level
+exist, a commit merges them into a run of the next level, and its record lists the runs that
+hold the output now. A batch then reads a number of runs that grows with the logarithm of
+the number of batches. Merged runs are left for a retention job to remove.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+
+#: Runs of one level that are merged into one of the next.
+FAN_IN = 8
+
+RUN_SCHEMA = StructType(
+    [StructField("output", StringType(), False), StructField("level", IntegerType(), False), StructField("folder", StringType(), False)]
+)
 
 COMMIT_SCHEMA = StructType(
     [
@@ -27,16 +40,23 @@ COMMIT_SCHEMA = StructType(
         StructField("attempt", StringType(), False),
         StructField("last_id", LongType(), True),
         StructField("rows", LongType(), True),
+        StructField("runs", ArrayType(RUN_SCHEMA), True),
     ]
 )
 
 
 class BatchStore:
-    """Committed per-batch outputs of one streaming job under ``root``."""
+    """Committed per-batch outputs of one streaming job under ``root``.
+
+    ``merged`` names the outputs to compact, each with the function that merges the rows of
+    several runs. Only the writer needs it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, merged: dict[str, Callable[[DataFrame], DataFrame]] | None = None, fan_in: int = FAN_IN):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.merged = merged or {}
+        self.fan_in = fan_in
         # The query that owns this store is its only writer, so after one read of
         # the commit log its own commits keep this copy current.
         self._known: list[dict] | None = None
@@ -59,8 +79,8 @@ class BatchStore:
             return []  # no commit yet
         if before is not None:
             log = log.where(F.col("batch_id") < F.lit(before))
-        chosen = log.groupBy("batch_id").agg(F.min(F.struct("attempt", "last_id", "rows")).alias("c"))
-        rows = chosen.select("batch_id", "c.attempt", "c.last_id", "c.rows").orderBy("batch_id").collect()
+        chosen = log.groupBy("batch_id").agg(F.min_by(F.struct("attempt", "last_id", "rows", "runs"), "attempt").alias("c"))
+        rows = chosen.select("batch_id", "c.attempt", "c.last_id", "c.rows", "c.runs").orderBy("batch_id").collect()
         return [r.asDict() for r in rows]
 
     def commits_for(self, batch_id: int) -> bool:
@@ -82,7 +102,8 @@ class BatchStore:
         done = commits if commits is not None else self.commits(before)
         if last_only:
             done = done[-1:]
-        paths = [self._path(name, c["batch_id"], c["attempt"]) for c in done]
+        runs = [r for r in (done[-1]["runs"] or []) if r["output"] == name] if done else []
+        paths = [f"{self.root}/{r['folder']}" for r in runs] or [self._path(name, c["batch_id"], c["attempt"]) for c in done]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -126,9 +147,28 @@ class BatchStore:
             rows = int(agg["n"])
             if id_column:
                 last_id = int(agg["m"]) if agg["m"] is not None else previous_id
-        record = self.spark.createDataFrame([(batch_id, attempt, last_id, rows)], COMMIT_SCHEMA)
+        runs = self._compacted(batch_id, attempt, outputs)
+        record = self.spark.createDataFrame([(batch_id, attempt, last_id, rows, [tuple(r.values()) for r in runs])], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(self._path("commits", batch_id, attempt))
-        done = {"batch_id": batch_id, "attempt": attempt, "last_id": last_id, "rows": rows}
+        done = {"batch_id": batch_id, "attempt": attempt, "last_id": last_id, "rows": rows, "runs": runs}
         if self._known is not None:
             self._known = sorted(self._known + [done], key=lambda c: c["batch_id"])
         return done
+
+    def _compacted(self, batch_id: int, attempt: str, outputs: dict[str, DataFrame]) -> list[dict]:
+        """The runs of the merged outputs after this batch: those before it and its own, merged where due."""
+        earlier = [c for c in (self._known if self._known is not None else self.commits(batch_id)) if c["batch_id"] < batch_id]
+        runs = [{k: r[k] for k in RUN_SCHEMA.names} for r in (earlier[-1]["runs"] or [])] if earlier else []
+        for name, merge in self.merged.items():
+            level, folder = 0, f"{name}/b{batch_id:010d}-{attempt}"
+            schema = outputs[name].schema
+            while True:
+                runs.append({"output": name, "level": level, "folder": folder})
+                same = [r for r in runs if r["output"] == name and r["level"] == level]
+                if len(same) < self.fan_in:
+                    break
+                level, folder = level + 1, f"{name}/b{batch_id:010d}-{attempt}-merged{level + 1}"
+                rows = self.spark.read.schema(schema).parquet(*[f"{self.root}/{r['folder']}" for r in same])
+                merge(rows).write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+                runs = [r for r in runs if r not in same]
+        return runs

@@ -53,9 +53,11 @@ def new_deliveries(store: BatchStore, batch: DataFrame, prior: list[dict]) -> tu
     """(files, lines): files first seen in this batch and their earliest delivery's lines.
 
     Files ingested by committed earlier batches are left out. Lines keep the file's
-    ``first_landed_at`` and are deduplicated (copies of a line collapse).
+    ``first_landed_at`` and are deduplicated (copies of a line collapse). Earlier file lists are
+    sorted by name, so only the part between the batch's first and last name is read.
     """
-    seen = store.read("files", FILES_SCHEMA, commits=prior).select("feed_file")
+    names = batch.agg(F.min("feed_file").alias("first"), F.max("feed_file").alias("last")).first()
+    seen = store.read("files", FILES_SCHEMA, commits=prior).select("feed_file").where(F.col("feed_file").between(names["first"], names["last"]))
     firsts = batch.groupBy("feed_file").agg(F.min("landed_at").alias("first_landed_at"))
     files = firsts.join(seen, "feed_file", "left_anti")
     f = files.withColumnRenamed("feed_file", "_file")
@@ -67,6 +69,15 @@ def new_deliveries(store: BatchStore, batch: DataFrame, prior: list[dict]) -> tu
     return files, lines
 
 
+#: File lists of earlier batches become one, sorted by name.
+MERGED_FILES = {"files": lambda files: files.orderBy("feed_file")}
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The change of each client that counts: greatest by change time, then batch, then values."""
+    return latest_per_key(changes, KEY, BY_CHANGE_TIME, CLIENT_FIELDS).select(*APPLIED_SCHEMA.names)
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
@@ -86,7 +97,7 @@ def start_client_ingest(
     (landing, file, line) order.
     """
     tune(spark)
-    store = BatchStore(spark, root)
+    store = BatchStore(spark, root, MERGED_FILES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prior = store.prior(batch_id)
@@ -111,7 +122,7 @@ def start_registration_files(
 ) -> StreamingQuery:
     """Append newly landed registration files to the raw table, exactly once."""
     tune(spark)
-    store = BatchStore(spark, root)
+    store = BatchStore(spark, root, MERGED_FILES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prior = store.prior(batch_id)
@@ -148,7 +159,7 @@ def start_registrations_per_model(
     published as this batch's counts.
     """
     tune(spark)
-    store = BatchStore(spark, root)
+    store = BatchStore(spark, root, MERGED_FILES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prior = store.prior(batch_id)
@@ -179,28 +190,21 @@ def start_client_updates_merge(
 ) -> StreamingQuery:
     """Apply client change batches as they arrive; late changes never win.
 
-    The applied state holds, per changed id, the change greatest by change time,
-    then batch, then values; it is merged with each micro-batch's winners (a join of
-    changed ids only, never the whole store) and committed per batch.
+    Each micro-batch stores the changes that count among its own. Which of a client's stored
+    changes counts is settled when the table is read, and when old batches are merged, so a
+    batch costs the same however many clients changed before.
     """
     tune(spark)
-    store = BatchStore(spark, root)
-    order = BY_CHANGE_TIME
+    store = BatchStore(spark, root, {"applied": latest_changes})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = store.prior(batch_id)
-        if prior is None:
-            return
-        winners = latest_per_key(batch, KEY, order, CLIENT_FIELDS)
-        applied = store.read("applied", APPLIED_SCHEMA, last_only=True, commits=prior)
-        both = applied.select(KEY, *order, *CLIENT_FIELDS).unionByName(winners.select(KEY, *order, *CLIENT_FIELDS))
-        merged = latest_per_key(both, KEY, order, CLIENT_FIELDS)
-        store.commit(batch_id, {"applied": merged.select(*APPLIED_SCHEMA.names)})
+        if store.prior(batch_id) is not None:
+            store.commit(batch_id, {"applied": latest_changes(batch)})
 
     return _start(updates, handle, checkpoint, trigger, None)
 
 
 def client_updates_merged_table(spark: SparkSession, store_rows: DataFrame, root: str) -> DataFrame:
     """The keyed client table: stored rows with every applied change, and its time."""
-    applied = BatchStore(spark, root).read("applied", APPLIED_SCHEMA, last_only=True)
+    applied = latest_changes(BatchStore(spark, root).read("applied", APPLIED_SCHEMA))
     return upsert_by_key(store_rows, applied.select(KEY, *CLIENT_FIELDS, "changed_at"), KEY, CLIENT_FIELDS, carry=["changed_at"])

@@ -32,11 +32,10 @@ def test_header_filter_reaches_the_scan(spark, data_dir):
     assert "GreaterThan(line_no,1)" in plan
 
 
-def test_dense_numbering_has_no_single_partition_window_over_rows(spark, data_dir):
+def test_dense_numbering_has_no_single_task(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     plan = _plan(registrations.number_registrations(spark, base))
-    # the only single-partition exchange feeds the running sum over block sizes
-    assert plan.count("SinglePartition") == 1
+    assert "SinglePartition" not in plan
     assert "row_number() windowspecdefinition(_block" in plan
 
 

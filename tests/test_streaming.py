@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from forecourt.operators.loads import number_lines
 from forecourt.operators.merge import latest_per_key, upsert_by_key
 from forecourt.plans.clients import BY_CHANGE_TIME, CLIENT_FIELDS, KEY
 from forecourt.sources.feeds import data_lines
 from forecourt import streaming
+from forecourt.streaming.batches import BatchStore
 
 LINE_SCHEMA = "feed_file string, line_no long, landed_at timestamp_ntz, line string"
 T0 = datetime(2021, 1, 1)
@@ -101,3 +105,22 @@ def test_client_updates_stream_never_lets_late_changes_win(spark, scratch):
     assert got == want
     assert {r[0]: r[1] for r in got}[1] == "40"  # the late change of client 1 lost
     assert {r[0]: r[1] for r in got}[2] == "77"
+
+
+def test_merged_batches_and_a_restart(spark, scratch):
+    """Twenty batches, merged three by three and restarted halfway, read as if never merged."""
+    schema = "k long, v long"
+    newest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")).select("k", "v")
+    most = 0
+    for batch in range(20):
+        if batch % 10 == 0:
+            store = BatchStore(spark, scratch, {"state": newest}, fan_in=3)
+        prior = store.prior(batch)
+        if prior:
+            most = max(most, len(prior[-1]["runs"]))
+            assert newest(store.read("state", StructType.fromDDL(schema), commits=prior)).count() == min(batch, 7)
+        store.commit(batch, {"state": spark.createDataFrame([(batch % 7, batch)], schema)})
+    assert most <= 6  # two runs a level
+    assert BatchStore(spark, scratch).prior(19) is None
+    state = newest(BatchStore(spark, scratch).read("state", StructType.fromDDL(schema)))
+    assert sorted(tuple(r) for r in state.collect()) == sorted((k % 7, k) for k in range(13, 20))
