@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.sketch import Occurrences, occurrences
@@ -31,6 +31,9 @@ from forecourt.llm.words import grams, run_hashes, word_hashes
 from forecourt.session import work_dir
 
 WINDOW, ANCHOR_WORDS, PLACE_BITS = 20, 8, 20
+#: The upper bits of a place tell texts under one key apart, the others count its words.
+COPY_BITS, COUNT_BITS = 22, 41
+NO_KEY = -(1 << 63)
 #: Words of segments aimed at for a shard.
 SHARD_WORDS = 400_000
 SEGMENTS = "anchor long, segment long, doc long, start long, windows long, again boolean"
@@ -90,12 +93,12 @@ class Segments:
         return run_hashes(self.words, self.starts, self.starts + self.windows + self.window - 1)
 
     def contents(self) -> pa.Array:
-        """Each segment's words as 32-bit hashes."""
+        """Each segment's words as hashes."""
         lengths = self.windows + self.window - 1
         before = np.cumsum(lengths) - lengths
         index = np.repeat(self.starts - before, lengths) + np.arange(lengths.sum())
-        data = (self.words[index] >> np.uint64(32)).astype(np.uint32)
-        offsets = np.append(before, lengths.sum()).astype(np.int64) * 4
+        data = self.words[index]
+        offsets = np.append(before, lengths.sum()).astype(np.int64) * data.itemsize
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
 
 
@@ -169,8 +172,13 @@ def window_rows(text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return at, low
 
 
+def _places(found: Segments, first: int, at: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The segments' first words, counted from the place at which their text begins."""
+    return found.starts - at[found.texts] + firsts[first + found.texts]
+
+
 def _segments(docs: DataFrame, chosen, window: int, contents: bool, without=None) -> DataFrame:
-    """Segments of documents ``(id, text)`` whose anchors are in a sketch, with their words if asked.
+    """Segments of documents ``(id, text, first)`` whose anchors are in a sketch, with their words if asked.
 
     The sketch can't tell all anchors apart, so those to leave out are named.
     """
@@ -179,13 +187,13 @@ def _segments(docs: DataFrame, chosen, window: int, contents: bool, without=None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table: Occurrences = chosen.value
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, firsts = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 2))
             for first, hashes, at in word_hashes(batch.column(1)):
                 found = Segments(hashes, at, window)
                 found.keep(table.may_repeat(found.anchors))
                 if without is not None:
                     found.keep(~np.isin(found.anchors.view(np.int64), without.value))
-                columns = [found.anchors.view(np.int64), found.names().view(np.int64), ids[first + found.texts], found.starts - at[found.texts], found.windows]
+                columns = [found.anchors.view(np.int64), found.names().view(np.int64), ids[first + found.texts], _places(found, first, at, firsts), found.windows]
                 arrays = [*(pa.array(c, pa.int64()) for c in columns), pa.array(found.again)] + [found.contents()] * contents
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
@@ -193,29 +201,39 @@ def _segments(docs: DataFrame, chosen, window: int, contents: bool, without=None
 
 
 def _single_windows(docs: DataFrame, anchors, window: int) -> DataFrame:
-    """``(segment, doc, start)`` of every window of documents ``(id, text)`` that has one of the anchors."""
+    """``(segment, doc, start)`` of every window of documents ``(id, text, first)`` that has one of the anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, firsts = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 2))
             for first, hashes, at in word_hashes(batch.column(1)):
                 found = Segments(hashes, at, window)
                 found.keep(np.isin(found.anchors.view(np.int64), anchors.value))
                 found.split()
-                columns = [found.names().view(np.int64), ids[first + found.texts], found.starts - at[found.texts]]
+                columns = [found.names().view(np.int64), ids[first + found.texts], _places(found, first, at, firsts)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["segment", "doc", "start"])
 
     return docs.mapInArrow(run, "segment long, doc long, start long")
 
 
+def _keyed(docs: DataFrame, key: str, text: str) -> list[Column]:
+    """``id``, ``text`` and ``first``, the place of its first word.
+
+    Texts that share a key get places far apart, by their hash; a null key comes before all others.
+    """
+    copy = F.xxhash64(docs[text]).bitwiseAND((1 << COPY_BITS) - 1)
+    return [F.coalesce(docs[key].cast("long"), F.lit(NO_KEY)).alias("id"), docs[text].alias("text"), F.shiftleft(copy, COUNT_BITS).alias("first")]
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Intervals ``(id, start, stop)`` of windows, by number, whose words started earlier.
+    """Intervals ``(id, start, stop)`` of windows, by place, whose words started earlier.
 
-    Earlier means a smaller key, or an earlier place in the same document.
+    Earlier means a smaller key, or an earlier place in the same document. ``id`` and the place of a
+    text's first word are those of :func:`_keyed`.
     """
     spark = docs.sparkSession
     root = work_dir(spark, "substrings")
-    rows = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
+    rows = docs.select(*_keyed(docs, key, text))
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{root}/{name}")
@@ -252,12 +270,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, key: str = "doc_id",
     marked = spark.sparkContext.broadcast(occurrences(mixed.select("anchor"), lambda x: iter([np.repeat(x.to_numpy().view(np.uint64), 2)])))
     indexed = _segments(rows, marked, window, True, crowded).groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start", "words")).alias("first"))
     indexed = stored(indexed.select("anchor", "first.*"), "indexed")
-    total = indexed.agg(F.sum(F.octet_length("words") / 4)).first()[0] or 0
+    total = indexed.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
     shards = int(total // SHARD_WORDS) + 1
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["doc", "start"])
-        pieces = [np.frombuffer(w, np.uint32) for w in part["words"]]
+        pieces = [np.frombuffer(w, np.uint64) for w in part["words"]]
         lengths = np.array([len(p) for p in pieces])
         _, symbols = np.unique(np.concatenate(pieces), return_inverse=True)
         begins = np.cumsum(lengths + 1) - lengths - 1
@@ -282,12 +300,16 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", tex
     """Remove every word that a repeated window covers.
 
     Adds to ``row``, a struct of the given columns, ``n_words``, ``n_removed`` and
-    ``kept_text``: the kept words joined by one space. Null texts have no words. Rows that
-    share a key count as one document's copies: each loses what any of them loses.
+    ``kept_text``: the kept words joined by one space. Null texts have no words. Rows with the
+    same key and text are one document and lose the same words. Other texts under that key
+    are documents of their own, in the order of a hash; those without a key come first.
     """
     found = repeated_windows(docs, window, key, text)
-    cuts = found.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
-    rows = docs.select(F.struct("*").alias("row"), docs[key].cast("long").alias("id"))
+    begins = F.shiftleft(F.shiftright("start", COUNT_BITS), COUNT_BITS)
+    own = found.select("id", begins.alias("first"), (F.col("start") - begins).alias("start"), (F.col("stop") - begins).alias("stop"))
+    cuts = own.groupBy("id", "first").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+    id_, _, first = _keyed(docs, key, text)
+    rows = docs.select(F.struct("*").alias("row"), id_, first)
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
@@ -304,4 +326,4 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", tex
             out.append((len(words), len(words) - len(keep), b" ".join([words[k] for k in keep]).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
 
-    return rows.join(cuts, "id", "left").select("row", cut(f"row.{text}", "cuts.start", "cuts.stop").alias("out")).select("row", "out.*")
+    return rows.join(cuts, ["id", "first"], "left").select("row", cut(f"row.{text}", "cuts.start", "cuts.stop").alias("out")).select("row", "out.*")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forecourt.llm import embeddings, fingerprints, substrings
+from forecourt.llm.words import word_hashes
 from tests.llm.conftest import sentence
 
 
@@ -50,10 +52,35 @@ def test_a_passage_that_many_documents_continue(spark, scratch, monkeypatch):
     rows = [*enumerate(texts), (300, "again " * 5000)]
     assert removed(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)) == kept_words(rows)
     indexed = spark.read.parquet(f"{scratch}/work/indexed")
-    sizes = indexed.selectExpr("anchor", "octet_length(words) / 4 AS n").groupBy("anchor").sum("n").collect()
+    sizes = indexed.selectExpr("anchor", "octet_length(words) / 8 AS n").groupBy("anchor").sum("n").collect()
     assert sizes and max(r[1] for r in sizes) <= 2000
 
 
+def test_words_with_similar_hashes_differ(spark):
+    """Made-up words whose hashes share their upper half, in passages that differ in that word alone."""
+    upper = [int(next(iter(word_hashes(pa.array([w]))))[1][0]) >> 32 for w in ("ref91020", "ref292062")]
+    assert upper[0] == upper[1]
+    rng = random.Random(9)
+    rows = []
+    for k in range(0, 40, 2):
+        before, after = sentence(rng, 18), sentence(rng, 18)
+        rows += [(k, f"{before} ref91020 {after}"), (k + 1, f"{before} ref292062 {after}")]
+    assert all(r[1] == 0 for r in removed(spark.createDataFrame(rows, "doc_id long, text string")).values())
+
+
+def test_repeated_and_missing_keys(spark):
+    """Texts under one key are told apart; only exact repeats of a row are one document."""
+    rng = random.Random(10)
+    passage = sentence(rng, 30)
+    rows = [(5, f"{sentence(rng, 40)} {passage}"), (5, passage), (5, passage), (None, sentence(rng, 50)), (None, None), (7, f"{passage} {sentence(rng, 9)}")]
+    found = substrings.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.row.doc_id or 0, r.n_words) for r in found) == sorted((k or 0, len((t or "").split())) for k, t in rows)
+    gone = {k: [r.n_removed for r in found if r.row.doc_id == k] for k in (None, 5, 7)}
+    assert gone[None] == [0, 0] and gone[7] == [30]
+    # One of the two texts under key 5 comes first and keeps the passage; a repeated row fares alike.
+    assert sorted(gone[5]) in ([0, 0, 30], [0, 30, 30])
+
+
 def test_index_rows_tell_windows_apart():
     rng = np.random.default_rng(1)
     text = rng.integers(0, 4, 5000)
