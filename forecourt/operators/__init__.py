@@ -16,10 +16,7 @@ from forecourt.operators.validate import (
     CHECK_ORDER,
     RejectLimitExceeded,
     apply_reject_limit,
-    check_domain,
-    check_not_null,
     check_primary_key,
-    check_range,
     coerce_and_check,
 )
 from forecourt.operators.views import coerce_types, enforce_width, federated_view, view_rejects
@@ -29,10 +26,7 @@ __all__ = [
     "RejectLimitExceeded",
     "apply_reject_limit",
     "assign_surrogate_key",
-    "check_domain",
-    "check_not_null",
     "check_primary_key",
-    "check_range",
     "coerce_and_check",
     "coerce_types",
     "count_rows",

@@ -65,13 +65,6 @@ def list_tables(spark: SparkSession, namespace: str = "default", pattern: str =
     return spark.sql(f"SHOW TABLES IN {_quote(namespace)} LIKE '{pattern}'")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(F.col("col_name") == "Location").collect()
-    if not rows:
-        raise ValueError(f"{name} has no location")
-    return rows[0]["data_type"]
-
-
 def _declare(spark: SparkSession, name: str, definition: str) -> None:
     """Declare ``name`` by ``definition``, the part of CREATE TABLE after the name.
 

@@ -18,6 +18,7 @@ from forecourt.operators.merge import latest_per_key, merge_summary
 from forecourt.operators.summaries import count_rows, format_rows, lookup_by_key, outcome_table, preview
 from forecourt.operators.tables import declare_external, replace_table_rows
 from forecourt.operators.validate import VIEW_CHECKS, coerce_and_check
+from forecourt.operators.views import federated_view, view_rejects
 from forecourt.plans.schemas import CLIENT_FIELDS, CLIENT_VIEW, table_path
 from forecourt.plans.sqltext import checked_cte, data_lines_cte
 from forecourt.session import job, unique_name, work_dir
@@ -68,16 +69,13 @@ def typed_clients(store: DataFrame) -> DataFrame:
 @job
 def clients_typed_view(spark: SparkSession, base: str) -> DataFrame:
     """The typed client view, registered as ``clients_typed``."""
-    typed = typed_clients(client_store(spark, base))
-    typed.createOrReplaceTempView("clients_typed")
-    return typed
+    return federated_view("clients_typed", client_store(spark, base), CLIENT_VIEW, keep=[KEY])
 
 
 @job
 def client_view_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Stored clients the typed view leaves out, with reason and column."""
-    checked = checked_clients(client_store(spark, base))
-    return checked.where(F.col("reason").isNotNull()).select(KEY, "reason", "column")
+    return view_rejects(client_store(spark, base), CLIENT_VIEW, keep=[KEY]).select(KEY, "reason", "column")
 
 
 @job

@@ -18,7 +18,7 @@ from forecourt.operators.keys import assign_surrogate_key
 from forecourt.operators.loads import FEED_ORDER, land_dataset
 from forecourt.operators.summaries import count_rows, preview, reconcile_counts
 from forecourt.operators.validate import VIEW_CHECKS, coerce_and_check
-from forecourt.functions.numbers import number_check
+from forecourt.operators.views import coerce_types, enforce_width, federated_view, view_rejects
 from forecourt.plans.schemas import REGISTRATION_FIELDS, REGISTRATION_VIEW, table_path
 from forecourt.plans.sqltext import bound_cte, checked_cte, data_lines_cte, number_fails, number_value
 from forecourt.session import job, unique_name, work_dir
@@ -92,16 +92,15 @@ def registrations_raw_table(spark: SparkSession, base: str, table: str | None =
 @job
 def registrations_typed_view(spark: SparkSession, base: str) -> DataFrame:
     """Typed registrations, registered as the view ``registrations_typed``."""
-    typed = typed_registrations(registration_lines(spark, base)).select(*OUT)
-    typed.createOrReplaceTempView("registrations_typed")
-    return typed
+    raw = raw_registrations(registration_lines(spark, base))
+    return federated_view("registrations_typed", raw, REGISTRATION_VIEW, keep=["feed_file", "line_no"])
 
 
 @job
 def registration_view_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Raw rows the typed view leaves out, with reason (type or width) and column."""
-    checked = checked_registrations(raw_registrations(registration_lines(spark, base)))
-    return checked.where(F.col("reason").isNotNull()).select("feed_file", "line_no", "reason", "column")
+    place = ["feed_file", "line_no"]
+    return view_rejects(raw_registrations(registration_lines(spark, base)), REGISTRATION_VIEW, keep=place).select(*place, "reason", "column")
 
 
 @job
@@ -137,17 +136,9 @@ def registrations_typed_truncated(spark: SparkSession, base: str) -> DataFrame:
     Rows with a number that does not convert are still left out.
     """
     raw = raw_registrations(registration_lines(spark, base))
-    cols = []
-    bad = F.lit(False)
-    for c in REGISTRATION_VIEW.columns:
-        v = empty_as_null(F.col(c.name))
-        if c.is_number:
-            nc = number_check(v, c.precision)
-            cols.append(nc.value.alias(c.name))
-            bad = bad | nc.failed
-        else:
-            cols.append(F.substring(v, 1, c.width).alias(c.name))
-    return raw.where(~bad).select("feed_file", "line_no", *cols)
+    text = raw.select("feed_file", "line_no", *[empty_as_null(c).alias(c) for c in REGISTRATION_FIELDS])
+    typed = coerce_types(enforce_width(text, REGISTRATION_VIEW, "truncate"), REGISTRATION_VIEW)
+    return typed.where("type_error IS NULL").select(*OUT)
 
 
 @job

@@ -32,11 +32,6 @@ def first_landings(lines: DataFrame) -> DataFrame:
     return lines.groupBy("feed_file").agg(F.min("landed_at").alias("first_landed_at"))
 
 
-def deliveries(lines: DataFrame) -> DataFrame:
-    """One row per delivery: ``feed_file``, ``landed_at`` and its ``rows``."""
-    return lines.groupBy("feed_file", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def earliest_delivery(lines: DataFrame) -> DataFrame:
     """The rows of each file's earliest delivery, one per line number.
 

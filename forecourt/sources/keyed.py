@@ -22,8 +22,3 @@ def scan_keyed_table(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path) if path is not None else reader.load()
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Every row of a catalog table or view, in no particular order."""
-    return spark.table(name)

@@ -83,10 +83,6 @@ class BatchStore:
         rows = chosen.select("batch_id", "c.attempt", "c.last_id", "c.rows", "c.runs").orderBy("batch_id").collect()
         return [r.asDict() for r in rows]
 
-    def commits_for(self, batch_id: int) -> bool:
-        """Whether ``batch_id`` already has a committed attempt (a replay to skip)."""
-        return any(c["batch_id"] == batch_id for c in self.commits(batch_id + 1))
-
     def read(
         self,
         name: str,
