@@ -96,14 +96,17 @@ class BatchStore:
         ``commits`` may pass an already read commit list to save a job.
         """
         done = commits if commits is not None else self.commits(before)
-        if last_only:
-            done = done[-1:]
-        runs = [r for r in (done[-1]["runs"] or []) if r["output"] == name] if done else []
-        paths = [f"{self.root}/{r['folder']}" for r in runs] or [self._path(name, c["batch_id"], c["attempt"]) for c in done]
+        paths = self.paths(name, done[-1:] if last_only else done)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def paths(self, name: str, commits: list[dict] | None = None) -> list[str]:
+        """The folders that hold output ``name`` after these commits (all by default)."""
+        done = commits if commits is not None else self.commits()
+        runs = [r for r in (done[-1]["runs"] or []) if r["output"] == name] if done else []
+        return [f"{self.root}/{r['folder']}" for r in runs] or [self._path(name, c["batch_id"], c["attempt"]) for c in done]
+
     def last_id(self, before: int, commits: list[dict] | None = None) -> int:
         """The greatest id handed out by committed batches before ``before`` (0 if none)."""
         done = commits if commits is not None else self.commits(before)
