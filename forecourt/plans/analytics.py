@@ -3,10 +3,11 @@ vehicles by plate, plate quality, and one reconciliation over all four feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import has_plate_form
+from forecourt.operators.history import version_history
 from forecourt.operators.loads import validate_lines
 from forecourt.plans.catalogue import (
     TYPED_CATALOGUE_CTE,
@@ -16,7 +17,7 @@ from forecourt.plans.catalogue import (
     raw_catalogue,
     typed_catalogue,
 )
-from forecourt.plans.clients import TYPED_CLIENTS_CTE, checked_clients, client_store, typed_clients
+from forecourt.plans.clients import CLIENT_HISTORY_SQL, TYPED_CLIENTS_CTE, checked_clients, client_store, client_versions, typed_clients
 from forecourt.plans.marketing import CHECKED_PROSPECTS_CTE, prospect_data_lines
 from forecourt.plans.registrations import (
     TYPED_REGISTRATIONS_CTE,
@@ -25,7 +26,7 @@ from forecourt.plans.registrations import (
     registration_lines,
     typed_registrations,
 )
-from forecourt.plans.schemas import MARKETING, VEHICLE_MATCH
+from forecourt.plans.schemas import CLIENT_FIELDS, MARKETING, VEHICLE_MATCH
 from forecourt.session import job
 from forecourt.sources.feeds import first_landings
 
@@ -100,6 +101,26 @@ def client_plate_history(spark: SparkSession, base: str) -> DataFrame:
     return both.select("immatriculation", empty("registrations"), empty("client_ids"))
 
 
+@job
+def client_vehicle_switches(spark: SparkSession, base: str) -> DataFrame:
+    """From which model to which clients move when their plate changes, and how often.
+
+    A plate stands for its latest registration. Versions of a client whose plate has none are passed over.
+    """
+    regs = _plated(typed_registrations(registration_lines(spark, base)))
+    latest = F.max(F.struct("first_landed_at", "feed_file", "line_no", "marque", "nom")).alias("_r")
+    vehicles = regs.groupBy("immatriculation").agg(latest).select("immatriculation", F.col("_r.marque").alias("to_marque"), F.col("_r.nom").alias("to_nom"))
+    versions = version_history(client_versions(spark, base), "client_id", "changed_at", ["batch_no"], CLIENT_FIELDS)
+    known = versions.select("client_id", "version", "immatriculation").join(vehicles, "immatriculation")
+    before = F.lag(F.struct("immatriculation", "to_marque", "to_nom")).over(Window.partitionBy("client_id").orderBy("version"))
+    moved = known.withColumn("_from", before).where("_from.immatriculation <> immatriculation")
+    pair = ["from_marque", "from_nom", "to_marque", "to_nom"]
+    moved = moved.select("client_id", F.col("_from.to_marque").alias("from_marque"), F.col("_from.to_nom").alias("from_nom"), "to_marque", "to_nom")
+    per_client = moved.groupBy(*pair, "client_id").agg(F.count(F.lit(1)).alias("k"))
+    counts = per_client.groupBy(*pair).agg(F.sum("k").cast("bigint").alias("n_switches"), F.count(F.lit(1)).cast("bigint").alias("n_clients"))
+    return counts.withColumn("share", F.col("n_switches") / F.sum("n_switches").over(Window.partitionBy(*pair[:2])))
+
+
 #: What a prospect and a client with the same profile share.
 PROFILE = ["age", "sexe", "taux", "situation_familiale", "nb_enfants_a_charge", "deuxieme_voiture"]
 
@@ -313,3 +334,16 @@ PROSPECT_CLIENT_OVERLAP_SQL = f"""{CHECKED_PROSPECTS_CTE}, {TYPED_CLIENTS_CTE.re
 SELECT marketing_id, count(*) AS n_clients
 FROM mkt_checked p JOIN cli_typed c ON {" AND ".join(f"p.{c} = c.{c}" for c in PROFILE)}
 WHERE p.reason IS NULL GROUP BY marketing_id"""
+CLIENT_VEHICLE_SWITCHES_SQL = f"""{LINKED_CTE},
+vehicles AS (
+  SELECT * FROM (SELECT immatriculation, marque, nom, row_number() OVER (
+      PARTITION BY immatriculation ORDER BY first_landed_at DESC, feed_file DESC, line_no DESC) AS r
+    FROM reg_typed WHERE immatriculation IS NOT NULL) WHERE r = 1),
+steps AS (
+  SELECT client_id, h.immatriculation AS plate, lag(h.immatriculation) OVER w AS from_plate, lag(v.marque) OVER w AS from_marque,
+         lag(v.nom) OVER w AS from_nom, v.marque AS to_marque, v.nom AS to_nom
+  FROM ({CLIENT_HISTORY_SQL}) h JOIN vehicles v ON v.immatriculation = h.immatriculation
+  WINDOW w AS (PARTITION BY client_id ORDER BY version))
+SELECT from_marque, from_nom, to_marque, to_nom, count(*) AS n_switches, count(DISTINCT client_id) AS n_clients,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY from_marque, from_nom) AS share
+FROM steps WHERE from_plate <> plate GROUP BY from_marque, from_nom, to_marque, to_nom"""

@@ -245,16 +245,20 @@ def write_client_history(spark: SparkSession, changes: DataFrame, table: str, ro
     replace_table_rows(spark, table, history, f"{root.rstrip('/')}/data", bucket_by=(KEY, keyed_buckets(spark, table)))
 
 
+def client_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Stored clients, without a time, and all changes to them."""
+    first = client_store(spark, base).withColumns({"changed_at": F.lit(None).cast("timestamp_ntz"), "batch_no": F.lit(None).cast("int")})
+    return first.unionByName(client_updates(spark, base).select(*STORE_COLUMNS, "changed_at", "batch_no"))
+
+
 @job
 def client_history(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Every version of each client with its period of validity, stored as ``table`` or under a new name.
 
     :func:`forecourt.operators.history.as_of` reads the clients as they were at a given time.
     """
-    first = client_store(spark, base).withColumns({"changed_at": F.lit(None).cast("timestamp_ntz"), "batch_no": F.lit(None).cast("int")})
-    changes = first.unionByName(client_updates(spark, base).select(*STORE_COLUMNS, "changed_at", "batch_no"))
     name = table or unique_name("client_history")
-    write_client_history(spark, changes, name, work_dir(spark, "client-history"))
+    write_client_history(spark, client_versions(spark, base), name, work_dir(spark, "client-history"))
     return spark.table(name).select(*HISTORY_COLUMNS)
 
 
