@@ -7,8 +7,10 @@ verified on their whole sets, each pair once.
 
 Equal sets are joined as one. N-grams that occur once in the table are known from a sketch
 and never shuffled, so a document with enough wording of its own costs nothing beyond its
-scan. A group of near copies isn't expanded into all pairs: its members are first compared
-with a central one, and then only across groups that are still apart.
+scan. A group of near copies isn't expanded into all pairs. Its members are compared with a
+central one. Two members that don't both link with the centre can only be similar if they
+share an n-gram that the centre lacks, or enough of the centre's own; so they are joined again
+on the n-grams outside the centre, round by round, until groups are small.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from forecourt.session import work_dir
 WORDS, PERCENT = 5, 75
 #: Occurrences of an n-gram that one task joins; a more frequent one is dealt to several.
 SPREAD = 10_000
+#: Sets under one n-gram that are compared pair by pair; more are compared with a centre first.
+PAIRED = 8
+CENTRE_ROUNDS = 3
 
 
 def gram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -120,6 +125,58 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(run, "a long, b long")
 
 
+def _pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets ``(a, b)`` under one key that aren't connected and may link."""
+    pairs = rows.alias("x").join(rows.alias("y"), F.expr(f"x.key = y.key AND x.component < y.component AND {_may_link('x', 'y', percent)}"))
+    return pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, seen, percent: int) -> DataFrame:
+    """Compare sets with their centres.
+
+    Adds ``shared`` (n-grams in common), ``linked``, and ``rest``: the set's prefix in an
+    order that puts the centre's n-grams last, without these and without unique ones.
+    """
+    entry = pa.struct([("gram", pa.int64()), ("pos", pa.int32())])
+    schema = "set long, n long, own long, component long, centre long, centre_n long, shared long, linked boolean, rest array<struct<gram:long,pos:int>>"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table: Occurrences = seen.value
+        for batch in batches:
+            shared, linked, rest = [], [], []
+            for own, x, y in zip(*(batch.column(c).to_pylist() for c in ("own", "grams", "centre_grams")), strict=True):
+                found, centre = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                n = len(found)
+                outside = found[~np.isin(found, centre, assume_unique=True)]
+                shared.append(n - len(outside))
+                linked.append((100 + percent) * shared[-1] >= percent * (n + len(centre)))
+                outside = outside[table.may_repeat(outside)]
+                first = np.lexsort((outside, table.count(outside)))[: max(0, n - -(-percent * n // 100) + 1 - own)]
+                rest.append([{"gram": g, "pos": own + k} for k, g in enumerate(outside[first].astype(np.int64).tolist())])
+            columns = [pa.array(shared, pa.int64()), pa.array(linked, pa.bool_()), pa.array(rest, pa.list_(entry))]
+            kept = batch.schema.names[:6]
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *columns], names=[*kept, "shared", "linked", "rest"])
+
+    one, two = sets.toDF("set", "grams"), sets.toDF("centre", "centre_grams")
+    wide = pairs.join(one, "set").join(two, "centre")
+    return wide.select("set", "n", "own", "component", "centre", "centre_n", "grams", "centre_grams").mapInArrow(run, schema)
+
+
+def _pairs_within_centre(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may link by what both share with their centre alone.
+
+    Sets that link with the centre are connected through it. One that doesn't shares too little
+    with it for any partner of the centre's size or more, so partners are smaller than the centre.
+    """
+    enough = lambda shared, sizes: f"{100 + percent} * {shared} >= {percent} * ({sizes})"
+    smaller = compared.where("n < centre_n")
+    least = smaller.groupBy("centre").agg(F.min("n").alias("least"))
+    apart = compared.where("NOT linked").join(least, "centre").where(enough("shared", "n + least"))
+    meet = f"x.centre = y.centre AND x.component <> y.component AND {enough('least(x.shared, y.shared)', 'x.n + y.n')}"
+    pairs = apart.alias("x").join(smaller.alias("y"), F.expr(meet))
+    return pairs.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
+
+
 def _gram_sets_of(docs: DataFrame, words: int) -> DataFrame:
     """``(set, grams)`` of documents ``(set, text)``."""
 
@@ -170,17 +227,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = stored(_gram_sets_of(rows.join(ids.withColumnRenamed("first", "id"), "id").select("set", "text").dropDuplicates(["set"]), words), "sets")
     links = stored(_verified(best.withColumnRenamed("set", "a"), sets, percent), "links")
 
-    # Then all pairs that share a prefix n-gram and aren't connected yet.
+    # Then, round by round, the groups of sets that share an n-gram and aren't connected yet.
     groups = connected_components(links)
-    placed = stored(live.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("component", F.coalesce("component", "set")), "placed")
-    apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    open_rows = placed.join(apart, "gram", "left_semi")
-    a, b = open_rows.alias("x"), open_rows.alias("y")
-    pairs = a.join(b, F.expr(f"x.gram = y.gram AND x.component < y.component AND {_may_link('x', 'y', percent)}"))
-    pairs = pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-    more = stored(_verified(pairs, sets, percent), "more-links")
-
-    whole = connected_components(links.union(more)).toDF("set", "component")
+    live = live.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    open_rows = live.withColumn("key", F.col("gram"))
+    for k in range(CENTRE_ROUNDS):
+        group = open_rows.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"), F.min(F.struct("own", "n", "set")).alias("centre")
+        )
+        open_rows = stored(open_rows.join(group.where("low < high").select("key", "rows", "centre"), "key"), f"open-{k}")
+        small = _pairs(open_rows.where(F.col("rows") <= PAIRED), percent)
+        large = open_rows.where((F.col("rows") > PAIRED) & (F.col("set") != F.col("centre.set")))
+        compared = large.select("set", "n", "own", "component", F.col("centre.set").alias("centre"), F.col("centre.n").alias("centre_n")).distinct()
+        compared = stored(_compared(compared, sets, seen, percent), f"compared-{k}")
+        pairs = small.union(_pairs_within_centre(compared, percent)).distinct()
+        near = compared.where("linked").select(F.col("set").alias("a"), F.col("centre").alias("b"))
+        links = links.union(near).union(stored(_verified(pairs, sets, percent), f"links-{k}"))
+        open_rows = compared.select("set", "n", "own", "component", "centre", F.explode("rest").alias("p"))
+        open_rows = open_rows.select(F.xxhash64("centre", "p.gram").alias("key"), "set", "n", "own", "component", F.col("p.pos").alias("pos"))
+        if compared.isEmpty():
+            break
+    links = links.union(stored(_verified(_pairs(open_rows, percent).distinct(), sets, percent), "last-links"))
+
+    whole = connected_components(links).toDF("set", "component")
     classes = own.join(whole, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     members = classes.join(smallest, "component").select("set", "component_id")

@@ -17,7 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 
 CELL_BITS, PART_BITS, COUNT_BITS = 28, 21, 20
-FLUSH = 1 << 22
+#: Cells that a task holds before it writes them out.
+FLUSH = 1 << 21
 SCHEMA = "part int, bits binary, counts binary"
 
 
@@ -60,7 +61,7 @@ def occurrences(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.nda
         held, n = [], 0
         for batch in batches:
             for hashes in hashes_of(batch.column(0)):
-                held.append((hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64))
+                held.append((hashes >> np.uint64(64 - CELL_BITS)).astype(np.int32))
                 n += len(hashes)
                 if n >= FLUSH:
                     yield from table(np.sort(np.concatenate(held)))

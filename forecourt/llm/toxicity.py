@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 WORDS = re.compile(r"[^\W_]+")
 #: Characters of a word that a window holds; a longer run is no word of any dictionary.
 WINDOW = 64
-CACHED_WINDOWS = 1_000_000
+CACHED_WINDOWS = 250_000
 #: Fewer bytes are saved by chance, where a word begins like a toxic one.
 LEAST_SAVED = 4
 DICTIONARY_BYTES = 1 << 15
@@ -191,5 +191,6 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(_curve(model.weights, _features(model, texts.fillna("").tolist())))
+        _word_savings.cache_clear()  # the worker goes on to other stages
 
     return score(text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -58,3 +59,22 @@ def test_components_of_chains_and_stars(spark):
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     expected = {k: 100 for k in range(100, 161)} | {k: 7 for k in range(7, 40)} | {2: 2, 3: 2}
     assert {r.id: r.component for r in rows} == expected
+
+
+def test_groups_of_near_copies_of_all_sizes(spark):
+    """Made-up copies of two texts, each with edits of its own or of a shared pool, some cut short."""
+    rng = random.Random(3)
+    pool = [f"pool{k}" for k in range(12)]
+    rows = []
+    for start in (0, 1000):
+        base = [f"w{start + k}" for k in range(120)]
+        for k in range(150):
+            words = base[: 120 - rng.choice((0, 0, 1, 5, 12, 25))]
+            for _ in range(rng.randrange(9)):
+                words[rng.randrange(len(words))] = rng.choice((f"own{start + k}", rng.choice(pool)))
+            if k % 10 == 0:
+                words += [f"tail{k % 20}-{j}" for j in range(30)]
+            rows.append((start + k, " ".join(words)))
+    expected = brute_force(rows)
+    assert 10 < len({c for _, c in expected.values()}) < 250
+    assert found(spark.createDataFrame(rows, "doc_id long, text string")) == expected
