@@ -110,21 +110,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: float = 3.0,
     )
 
 
-def leading_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its n-th word."""
-    bare = F.ltrim(F.regexp_replace(text, r"^[\x09-\x0D\x20]+", ""))
-    rest = F.element_at(F.split(bare, r"[\x20\x09-\x0D]+", (n + 1).cast("int")), -1)
-    return F.when(n <= 0, "").otherwise(F.substring(bare, F.lit(1), F.length(bare) - F.length(rest)))
-
-
-def copies(mixed: DataFrame, text: str = "text") -> DataFrame:
-    """The mixed documents themselves: each copy is a row with the columns of ``row``."""
-    cut = F.struct(*[F.lit(True).alias("cut")])
-    whole = F.array_repeat(F.struct(F.lit(False).alias("cut")), F.col("copies"))
-    parts = F.when(F.col("part") > 0, F.array(cut)).otherwise(F.array().cast("array<struct<cut:boolean>>"))
-    one = mixed.select("row", "part", F.explode(F.concat(whole, parts)).alias("copy"))
-    body = F.when(F.col("copy.cut"), leading_words(F.col(f"row.{text}"), F.col("part"))).otherwise(F.col(f"row.{text}"))
-    return one.select(F.col("row").withField(text, body).alias("row")).select("row.*")
+def copies(mixed: DataFrame) -> DataFrame:
+    """The mixed documents themselves: each copy is a row with the columns of ``row``.
+
+    Texts stay whole. The one document per source that the mix takes in part is taken once
+    more if that part is half of it or longer, so a source misses its target by at most half a document.
+    """
+    once_more = F.when((F.col("part") > 0) & (2 * F.col("part") >= F.col("size")), 1).otherwise(0)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies") + once_more))).select("row.*")
 
 
 def _same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

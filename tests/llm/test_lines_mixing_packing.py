@@ -56,12 +56,18 @@ def test_mix_meets_targets_and_repeats(documents, no_documents):
     assert {r.row.doc_id: (r.copies, r.part) for r in rows} == {r.row.doc_id: (r.copies, r.part) for r in again}
 
 
-def test_copies_hold_the_words_taken(documents):
+def test_copies_are_whole_and_near_the_target(documents):
     mixed = mixing.mix(documents)
-    wanted = sum(r.copies * r["size"] + r.part for r in mixed.collect())
     out = mixing.copies(mixed)
     assert out.columns == documents.columns
-    assert sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in out.collect()) == wanted
+    texts = {r.doc_id: r.text for r in documents.collect()}
+    words, longest, target = defaultdict(int), defaultdict(int), {}
+    for r in mixed.collect():
+        target[r.row.source], longest[r.row.source] = r.target, max(longest[r.row.source], r["size"])
+    for r in out.collect():
+        assert r.text == texts[r.doc_id]
+        words[r.source] += len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))
+    assert all(abs(words[s] - target[s]) <= longest[s] / 2 + 1 for s in target)
 
 
 def test_packing_places_every_id_once(documents, no_documents):
