@@ -15,6 +15,7 @@ on the n-grams outside the centre, round by round, until groups are small.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ WORDS, PERCENT = 5, 75
 SPREAD = 10_000
 #: Sets under one n-gram that are compared pair by pair; more are compared with a centre first.
 PAIRED = 8
-CENTRE_ROUNDS = 3
+CENTRE_ROUNDS = 2
 
 
 def gram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -230,24 +231,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     # Then, round by round, the groups of sets that share an n-gram and aren't connected yet.
     groups = connected_components(links)
     live = live.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    open_rows = live.withColumn("key", F.col("gram"))
+    open_rows, pairs = live.withColumn("key", F.col("gram")), []
     for k in range(CENTRE_ROUNDS):
         group = open_rows.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"), F.min(F.struct("own", "n", "set")).alias("centre")
         )
         open_rows = stored(open_rows.join(group.where("low < high").select("key", "rows", "centre"), "key"), f"open-{k}")
-        small = _pairs(open_rows.where(F.col("rows") <= PAIRED), percent)
+        if k == 0:  # most sets are settled by now and needn't move again
+            sets = stored(sets.join(open_rows.select("set").distinct(), "set", "left_semi"), "open-sets")
         large = open_rows.where((F.col("rows") > PAIRED) & (F.col("set") != F.col("centre.set")))
         compared = large.select("set", "n", "own", "component", F.col("centre.set").alias("centre"), F.col("centre.n").alias("centre_n")).distinct()
         compared = stored(_compared(compared, sets, seen, percent), f"compared-{k}")
-        pairs = small.union(_pairs_within_centre(compared, percent)).distinct()
-        near = compared.where("linked").select(F.col("set").alias("a"), F.col("centre").alias("b"))
-        links = links.union(near).union(stored(_verified(pairs, sets, percent), f"links-{k}"))
+        pairs += [_pairs(open_rows.where(F.col("rows") <= PAIRED), percent), _pairs_within_centre(compared, percent)]
+        links = links.union(compared.where("linked").select(F.col("set").alias("a"), F.col("centre").alias("b")))
         open_rows = compared.select("set", "n", "own", "component", "centre", F.explode("rest").alias("p"))
         open_rows = open_rows.select(F.xxhash64("centre", "p.gram").alias("key"), "set", "n", "own", "component", F.col("p.pos").alias("pos"))
-        if compared.isEmpty():
-            break
-    links = links.union(stored(_verified(_pairs(open_rows, percent).distinct(), sets, percent), "last-links"))
+    pairs = stored(functools.reduce(DataFrame.union, pairs, _pairs(open_rows, percent)).distinct(), "pairs")
+    links = links.union(stored(_verified(pairs, sets, percent), "more-links"))
 
     whole = connected_components(links).toDF("set", "component")
     classes = own.join(whole, "set", "left").withColumn("component", F.coalesce("component", "set"))
