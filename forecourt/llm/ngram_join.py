@@ -127,8 +127,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets ``(a, b)`` under one key that aren't connected and may link."""
-    pairs = rows.alias("x").join(rows.alias("y"), F.expr(f"x.key = y.key AND x.component < y.component AND {_may_link('x', 'y', percent)}"))
+    """All pairs of sets ``(a, b)`` under one key that aren't connected and may link.
+
+    Similar sets have enough left after the first n-gram that they share; later ones needn't find them again.
+    """
+    left = f"{100 + percent} * least(x.n - x.pos, y.n - y.pos) >= {percent} * (x.n + y.n)"
+    pairs = rows.alias("x").join(rows.alias("y"), F.expr(f"x.key = y.key AND x.component < y.component AND {left}"))
     return pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
 
 

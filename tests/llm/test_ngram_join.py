@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from forecourt.llm.components import connected_components
 from forecourt.llm.ngram_join import near_duplicates
+from forecourt.llm.sketch import occurrences
+from forecourt.llm.words import mix
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -78,3 +81,18 @@ def test_groups_of_near_copies_of_all_sizes(spark):
     expected = brute_force(rows)
     assert 10 < len({c for _, c in expected.values()}) < 250
     assert found(spark.createDataFrame(rows, "doc_id long, text string")) == expected
+
+
+def test_single_hashes_of_a_large_table_are_known(spark):
+    """Of 30 million hashes, one in a thousand repeats, up to nine times."""
+    size = 1_000_000
+    rare = mix(np.arange(30 * size, 30 * size + 1000, dtype=np.uint64))
+
+    def hashes(column):
+        for k in column.to_pylist():
+            yield np.concatenate((mix(np.arange(k * size, (k + 1) * size, dtype=np.uint64)), rare if k < 9 else rare[:0]))
+
+    table = occurrences(spark.range(30, numPartitions=8), hashes)
+    assert table.may_repeat(rare).all()
+    assert table.may_repeat(mix(np.arange(size, dtype=np.uint64))).mean() < 0.08
+    assert 8 <= np.median(table.count(rare)) <= 9
