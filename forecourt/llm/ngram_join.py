@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.components import connected_components
 from forecourt.llm.sketch import Occurrences, occurrences
-from forecourt.llm.words import grams, word_hashes
+from forecourt.llm.words import grams, mix, word_hashes
 from forecourt.session import work_dir
 
 WORDS, PERCENT = 5, 75
@@ -182,6 +182,19 @@ def _pairs_within_centre(compared: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
 
 
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents ``(id, text)`` that ``ids`` may name, so that a join moves few other texts."""
+    hashed = lambda column: mix(column.drop_null().to_numpy().view(np.uint64))
+    marks = occurrences(ids.select("id"), lambda column: iter([np.repeat(hashed(column), 2)]))
+    marks = rows.sparkSession.sparkContext.broadcast(marks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marks.value.may_repeat(hashed(batch.column(0)))))
+
+    return rows.where("id IS NOT NULL").mapInArrow(run, rows.schema)
+
+
 def _gram_sets_of(docs: DataFrame, words: int) -> DataFrame:
     """``(set, grams)`` of documents ``(set, text)``."""
 
@@ -228,8 +241,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     best = near.groupBy("set", F.col("centre.set").alias("b")).count().groupBy("set").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
     needed = live.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("gram")
     live = stored(live.drop("centre", "part").join(needed, "gram", "left_semi"), "live")
-    ids = live.select("set").distinct().join(own, "set")
-    sets = stored(_gram_sets_of(rows.join(ids.withColumnRenamed("first", "id"), "id").select("set", "text").dropDuplicates(["set"]), words), "sets")
+    ids = stored(live.select("set").distinct().join(own, "set").select("set", F.col("first").alias("id")), "ids")
+    texts = _marked(rows, ids).join(ids, "id").select("set", "text").dropDuplicates(["set"])
+    sets = stored(_gram_sets_of(texts, words), "sets")
     links = stored(_verified(best.withColumnRenamed("set", "a"), sets, percent), "links")
 
     # Then, round by round, the groups of sets that share an n-gram and aren't connected yet.
