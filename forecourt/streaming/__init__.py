@@ -4,7 +4,9 @@ from forecourt.streaming.batches import BatchStore
 from forecourt.streaming.jobs import (
     client_ingest_table,
     client_updates_merged_table,
+    landed_files,
     registration_files_table,
+    registrations_per_model_by_delivery,
     registrations_per_model_table,
     start_client_ingest,
     start_client_updates_merge,
@@ -16,7 +18,9 @@ __all__ = [
     "BatchStore",
     "client_ingest_table",
     "client_updates_merged_table",
+    "landed_files",
     "registration_files_table",
+    "registrations_per_model_by_delivery",
     "registrations_per_model_table",
     "start_client_ingest",
     "start_client_updates_merge",

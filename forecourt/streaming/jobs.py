@@ -13,7 +13,7 @@ delivery of each file wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -43,12 +43,28 @@ MODEL_COUNTS_SCHEMA = StructType(
     [StructField("marque", StringType()), StructField("nom", StringType()), StructField("n", LongType())]
 )
 
+PUBLISHED_SCHEMA = StructType(
+    [StructField("landed_at", TimestampNTZType()), StructField("feed_file", StringType()), *MODEL_COUNTS_SCHEMA]
+)
+
 APPLIED_SCHEMA = StructType(
     [StructField(KEY, LongType()), StructField("changed_at", TimestampNTZType()), StructField("batch_no", IntegerType())]
     + [StructField(c, StringType()) for c in CLIENT_FIELDS]
 )
 
 
+#: Bytes of landed files that one micro-batch takes at most; a larger file is taken alone.
+BATCH_BYTES = 1 << 30
+
+
+def landed_files(spark: SparkSession, schema: StructType | str, folder: str) -> DataFrame:
+    """A stream of the Parquet files that land in a folder, oldest first.
+
+    A micro-batch takes all files that wait, so a backlog costs by its size, not by its number of files.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(folder)
+
+
 def new_deliveries(store: BatchStore, batch: DataFrame, prior: list[dict]) -> tuple[DataFrame, DataFrame]:
     """(files, lines): files first seen in this batch and their earliest delivery's lines.
 
@@ -156,7 +172,8 @@ def start_registrations_per_model(
 
     Each micro-batch counts the typed rows of newly landed files and adds them to
     the last published counts (one row per model, a small table); the sum is
-    published as this batch's counts.
+    published as this batch's counts. The counts that each single delivery changed are
+    published with it, see :func:`registrations_per_model_by_delivery`.
     """
     tune(spark)
     store = BatchStore(spark, root, MERGED_FILES)
@@ -166,16 +183,14 @@ def start_registrations_per_model(
         if prior is None:
             return
         files, delivered = new_deliveries(store, batch, prior)
-        checked = checked_registrations(raw_registrations_from(delivered))
-        fresh = checked.where(F.col("reason").isNull()).groupBy("marque", "nom").agg(F.count(F.lit(1)).alias("k"))
+        checked = checked_registrations(raw_registrations_from(delivered)).where(F.col("reason").isNull())
+        fresh = checked.groupBy(F.col("first_landed_at").alias("landed_at"), "feed_file", "marque", "nom").agg(F.count(F.lit(1)).alias("n"))
         before = store.read("counts", MODEL_COUNTS_SCHEMA, last_only=True, commits=prior)
-        key = (before["marque"].eqNullSafe(fresh["marque"])) & (before["nom"].eqNullSafe(fresh["nom"]))
-        counts = before.join(fresh, key, "full_outer").select(
-            F.coalesce(before["marque"], fresh["marque"]).alias("marque"),
-            F.coalesce(before["nom"], fresh["nom"]).alias("nom"),
-            (F.coalesce(before["n"], F.lit(0)) + F.coalesce(fresh["k"], F.lit(0))).cast("bigint").alias("n"),
-        )
-        store.commit(batch_id, {"counts": counts, "files": files})
+        earlier = before.select(F.lit(None).cast("timestamp_ntz").alias("landed_at"), F.lit(None).cast("string").alias("feed_file"), "marque", "nom", "n")
+        so_far = Window.partitionBy("marque", "nom").orderBy("landed_at", "feed_file")  # earlier counts come first
+        published = earlier.union(fresh).withColumn("n", F.sum("n").over(so_far)).where("feed_file IS NOT NULL")
+        counts = earlier.union(fresh).groupBy("marque", "nom").agg(F.sum("n").alias("n"))
+        store.commit(batch_id, {"published": published, "counts": counts, "files": files})
 
     return _start(lines, handle, checkpoint, trigger, None)
 
@@ -185,6 +200,11 @@ def registrations_per_model_table(spark: SparkSession, root: str) -> DataFrame:
     return BatchStore(spark, root).read("counts", MODEL_COUNTS_SCHEMA, last_only=True)
 
 
+def registrations_per_model_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """For each delivery, the models it added to and their counts after it."""
+    return BatchStore(spark, root).read("published", PUBLISHED_SCHEMA)
+
+
 def start_client_updates_merge(
     spark: SparkSession, updates: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

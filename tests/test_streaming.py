@@ -78,6 +78,25 @@ def test_registration_counts_stream(spark, scratch):
     assert got == [("Norvik", "Aster", 2)]
 
 
+def test_a_backlog_is_one_batch_with_counts_after_each_delivery(spark, scratch):
+    """Made-up files: twelve wait when the job starts, one lands later."""
+    row = "1 AB 22,Norvik,{},100,longue,5,5,noir,TRUE,1000"
+    groups = [
+        [(f"r/{k:02d}.csv", n, T0 + timedelta(days=k), line) for n, line in enumerate(["header", row.format("Aster"), row.format(f"M{k % 2}")], 1)]
+        for k in range(13)
+    ]
+    folder, root, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
+    for lo, hi in ((0, 12), (12, 13)):
+        _land(spark, folder, groups, lo, hi)
+        streaming.start_registrations_per_model(spark, streaming.landed_files(spark, LINE_SCHEMA, folder), root, ckpt).awaitTermination()
+    assert len(BatchStore(spark, root).commits()) == 2
+    published = streaming.registrations_per_model_by_delivery(spark, root).collect()
+    assert {(r.feed_file, r.nom, r.n) for r in published} == {
+        row for k in range(13) for row in ((f"r/{k:02d}.csv", "Aster", k + 1), (f"r/{k:02d}.csv", f"M{k % 2}", k // 2 + 1))
+    }
+    assert {(r.nom, r.n) for r in streaming.registrations_per_model_table(spark, root).collect()} == {("Aster", 13), ("M0", 7), ("M1", 6)}
+
+
 def test_client_updates_stream_never_lets_late_changes_win(spark, scratch):
     schema = "client_id long, batch_no int, changed_at timestamp_ntz, " + ", ".join(f"{c} string" for c in CLIENT_FIELDS)
     vals = ["40", "F", "500", "Seul", "0", "FALSE", "1 AB 22"]
