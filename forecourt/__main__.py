@@ -78,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
 
     start, result, _ = STREAMS[args.name]
     schema = spark.read.parquet(args.landing).schema
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(args.landing)
+    source = streaming.landed_files(spark, schema, args.landing)
     start(spark, source, args.state, args.checkpoint).awaitTermination()
     result(spark, args.state).show(20, truncate=False)
     return 0
