@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
-from forecourt.plans import clients, registrations
+from forecourt.plans import clients, quality, registrations
 
 
 def _plan(df) -> str:
@@ -57,3 +58,11 @@ def test_filters_on_typed_views_reach_the_scan(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     plan = _plan(clients.clients_typed_view(spark, base).where("client_id = 7"))
     assert "EqualTo(client_id,7)" in plan
+
+
+def test_lines_and_frequent_values_are_not_held_twice(spark, data_dir):
+    lines = registrations.registration_lines(spark, os.path.join(data_dir, "sf0.001"))
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*\bline#", _plan(registrations.raw_registrations(lines)))
+    rows = spark.createDataFrame([("b",), ("a",), ("a",), ("b",), ("c",), ("?",), ("?",), ("?",), (None,)], "v string")
+    (profile,) = quality.profile_columns(rows).collect()
+    assert (profile["n"], profile["n_missing"], profile["n_distinct"], profile["top_value"], profile["n_top"]) == (9, 4, 3, "a", 2)
