@@ -66,3 +66,16 @@ def test_lines_and_frequent_values_are_not_held_twice(spark, data_dir):
     rows = spark.createDataFrame([("b",), ("a",), ("a",), ("b",), ("c",), ("?",), ("?",), ("?",), (None,)], "v string")
     (profile,) = quality.profile_columns(rows).collect()
     assert (profile["n"], profile["n_missing"], profile["n_distinct"], profile["top_value"], profile["n_top"]) == (9, 4, 3, "a", 2)
+
+
+def test_number_checks_trim_without_regular_expressions(spark):
+    from forecourt.functions.numbers import number_check
+    from forecourt.operators.validate import coerce_and_check
+    from forecourt.spec import ColumnSpec, TableSpec
+
+    texts = ["7", " +007.5 ", "-.5", "-0.4", "+-5", "--1", ".", "5.", "1.2.3", "0", "000", "99999", "99999.5", "1e3", "\t5", "5\n", " "]
+    rows = spark.createDataFrame([(t, t) for t in texts], "text string, v string")
+    checked = coerce_and_check(rows, TableSpec("t", (ColumnSpec("v", precision=5),)), keep=["text"])
+    plan = _plan(checked)
+    assert "regexp_replace" not in plan and "regexp_extract" not in plan
+    assert {r.text: r.v for r in checked.collect()} == {r.text: r.v for r in rows.select("text", number_check(rows.v, 5).value.alias("v")).collect()}
