@@ -172,7 +172,8 @@ def train_on(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str
 
     Only keys are read to pick them, so that no other texts move. Rows without a key, a text
     or a 0/1 label are left out. A repeated key counts once, with its smallest text and its
-    largest label.
+    largest label. A task trains on them, so that the driver holds neither texts nor word counts,
+    only the model.
     """
     known = labels.where(labels[toxic].isin(0, 1)).groupBy(labels[key].alias("k")).agg(F.max(toxic).cast("int").alias("y"))
     known = known.join(docs.select(docs[key].alias("k")), "k", "left_semi")
@@ -180,8 +181,16 @@ def train_on(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str
     picked = hashed < int(sample * 2**40 / max(1, known.count()))
     texts = docs.select(docs[key].alias("k"), docs[text].alias("x")).where(picked & F.col("x").isNotNull())
     found = texts.join(known.where(picked), "k").groupBy("k").agg(F.min("x").alias("x"), F.max("y").alias("y"))
-    found = found.select(F.xxhash64("k").alias("h"), "x", "y").toPandas().sort_values(["h", "x"])
-    return train(found["x"].tolist(), found["y"].tolist())
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches) or [pd.DataFrame(columns=["h", "x", "y"])]).sort_values(["h", "x"])
+        model = train(rows["x"].tolist(), rows["y"].tolist())
+        _word_savings.cache_clear()  # the worker goes on to other stages
+        yield pd.DataFrame({"toxic": [model.toxic], "ordinary": [model.ordinary], "weights": [model.weights]})
+
+    rows = found.select(F.xxhash64("k").alias("h"), "x", "y").repartition(1)
+    model = rows.mapInPandas(fit, "toxic binary, ordinary binary, weights array<double>").first()
+    return ToxicityModel(bytes(model["toxic"]), bytes(model["ordinary"]), tuple(model["weights"])) if model else train([], [])
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:

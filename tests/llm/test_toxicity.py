@@ -23,3 +23,15 @@ def test_odd_rows_and_labels_get_a_score(spark, documents, no_documents):
         scored = documents.select("*", toxicity.toxicity_score(model, F.col("text")).alias("p")).collect()
         assert len(scored) == documents.count()
         assert all(0 <= r["p"] <= 1 for r in scored)
+
+
+def test_a_task_trains_the_model(spark, monkeypatch):
+    """The driver gets the model that training on the same rows gives, without training itself."""
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.expr("concat_ws(' ', 'plain', if(id % 4 = 0, 'dreadful', 'friendly'), id)").alias("text"))
+    labels = docs.select("doc_id", F.expr("int(doc_id % 4 = 0)").alias("toxic"))
+    rows = docs.join(labels, "doc_id").orderBy(F.xxhash64("doc_id")).collect()
+    want = toxicity.train([r["text"] for r in rows], [r["toxic"] for r in rows])
+    train, in_driver = toxicity.train, []
+    monkeypatch.setattr(toxicity, "train", lambda *given: in_driver.append(given) or train(*given))
+    assert toxicity.train_on(docs, labels) == want
+    assert not in_driver
